@@ -12,6 +12,18 @@ def period_label(period: Column | str) -> Column:
     return F.format_string("%d/%02d", p, F.pmod(p + F.lit(1), F.lit(100)))
 
 
+def rounded(x: Column, places: int) -> Column:
+    """``x`` rounded half up to ``places`` decimals by plain double arithmetic,
+    so that formatting the result prints the same digits in any engine."""
+    scale = float(10 ** places)
+    return F.floor(x * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+
+
+def fixed(x: Column, places: int, suffix: str = "") -> Column:
+    """``x`` as text with ``places`` decimals and an optional suffix."""
+    return F.format_string(f"%.{places}f{suffix}", rounded(x, places))
+
+
 def humanize_magnitude(x: Column | str) -> Column:
     """Short magnitude text by absolute value: ``1.23 B``, ``4.5 M``, ``7.0 K``
     or ``12.0``; the sign is kept and a null gives an empty string."""
@@ -19,10 +31,10 @@ def humanize_magnitude(x: Column | str) -> Column:
     a = F.abs(v)
     return (
         F.when(v.isNull(), F.lit(""))
-        .when(a >= 1e9, F.format_string("%.2f B", v / F.lit(1e9)))
-        .when(a >= 1e6, F.format_string("%.1f M", v / F.lit(1e6)))
-        .when(a >= 1e3, F.format_string("%.1f K", v / F.lit(1e3)))
-        .otherwise(F.format_string("%.1f", v))
+        .when(a >= 1e9, fixed(v / F.lit(1e9), 2, " B"))
+        .when(a >= 1e6, fixed(v / F.lit(1e6), 1, " M"))
+        .when(a >= 1e3, fixed(v / F.lit(1e3), 1, " K"))
+        .otherwise(fixed(v, 1))
     )
 
 
