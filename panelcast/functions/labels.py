@@ -12,16 +12,26 @@ def period_label(period: Column | str) -> Column:
     return F.format_string("%d/%02d", p, F.pmod(p + F.lit(1), F.lit(100)))
 
 
-def rounded(x: Column, places: int) -> Column:
-    """``x`` rounded half up to ``places`` decimals by plain double arithmetic,
-    so that formatting the result prints the same digits in any engine."""
-    scale = float(10 ** places)
-    return F.floor(x * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+# Beyond this scaled magnitude the exact integer path would overflow a long.
+_EXACT_LIMIT = 9e18
 
 
 def fixed(x: Column, places: int, suffix: str = "") -> Column:
-    """``x`` as text with ``places`` decimals and an optional suffix."""
-    return F.format_string(f"%.{places}f{suffix}", rounded(x, places))
+    """``x`` as text with ``places`` decimals (half up) and an optional suffix.
+
+    The scaled, rounded value is printed as an integer and the decimal point
+    is inserted into its digits, so the text is exact and the same in any
+    engine even where the double cannot hold that many decimals.
+    """
+    scale = float(10 ** places)
+    a = F.abs(x)
+    k = F.floor(a * F.lit(scale) + F.lit(0.5)).cast("long").cast("string")
+    digits = F.lpad(k, places + 1, "0")
+    body = F.regexp_replace(digits, f"([0-9]{{{places}}})$", ".$1") if places else k
+    exact = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), body, F.lit(suffix))
+    fallback = F.format_string(f"%.{places}f" + suffix.replace("%", "%%"), x)
+    return F.when(x.isNull(), F.lit(None).cast("string")).when(
+        a * F.lit(scale) < F.lit(_EXACT_LIMIT), exact).otherwise(fallback)
 
 
 def humanize_magnitude(x: Column | str) -> Column:

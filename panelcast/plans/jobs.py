@@ -15,7 +15,12 @@ from panelcast.functions.labels import humanize_magnitude as magnitude_text
 from panelcast.operators import approx, diagnostics as diag, evaluate as ev
 from panelcast.operators import profile as prof, series as ser, tuning, windows as win
 from panelcast.operators.prepare import filter_categories as filter_rows, unpivot_periods as melt
+from panelcast.plans import reports as rep, storage as store
 from panelcast.plans.panel import Panel
+from panelcast.session import materialize
+from panelcast.sources.uploads import parse_uploads
+from panelcast.streaming.requests import triage_stream
+from panelcast.streaming.uploads import intake_stream, read_intake
 from panelcast.sources.wide import period_columns
 
 HOSTED_MODEL = "Horizon"
@@ -408,3 +413,131 @@ def entity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lag("total", 1).over(w).alias("prediction"))
     rows = rows.filter((F.col("period") >= cutoff) & (F.col("period") < cutoff + horizon))
     return ev.metrics_by(rows, ["entity", "category"])
+
+
+# Uploaded files --------------------------------------------------------------------
+
+def parse_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of every accepted uploaded file; rejected files are
+    written with their reason beside the observation table."""
+    panel = Panel(spark, data_dir)
+    obs, rejected = parse_uploads(panel.table("upload_files"))
+    rejected.write.mode("errorifexists").parquet(panel.path("rejected_uploads"))
+    obs.write.mode("errorifexists").parquet(panel.path("upload_obs"))
+    return spark.read.parquet(panel.path("upload_obs"))
+
+
+def upload_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded files taken as a stream into observations, exactly once."""
+    panel = Panel(spark, data_dir)
+    schema = panel.table("upload_files").schema
+    query = intake_stream(spark, data_dir, "upload_files.parquet", schema,
+                          panel.path("intake"), panel.path("intake_checkpoint"))
+    query.awaitTermination()
+    return read_intake(spark, panel.path("intake"))[0]
+
+
+def request_triage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast request log as a stream, deduplicated and classified."""
+    panel = Panel(spark, data_dir)
+    schema = panel.table("forecast_requests").schema
+    query = triage_stream(spark, data_dir, "forecast_requests.parquet", schema,
+                          panel.first_period, panel.last_period,
+                          panel.path("triage"), panel.path("triage_checkpoint"))
+    query.awaitTermination()
+    return spark.read.parquet(panel.path("triage"))
+
+
+# Reports and lookups --------------------------------------------------------------
+
+def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-category metrics table as display text."""
+    return rep.format_report(ev.metrics_by_category(_predictions(Panel(spark, data_dir))))
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row of the run."""
+    panel = Panel(spark, data_dir)
+    best = ev.best_model(ev.metrics_by_split(_predictions(panel)))
+    return rep.run_summary(best, panel.series, panel.obs, panel.cutoff, panel.wide_table)
+
+
+def _hosted_forecasts(panel: Panel) -> DataFrame:
+    return panel.table("hosted_forecast").select(
+        F.col("unique_id").alias("category"), F.year("ds").alias("period"),
+        F.col(HOSTED_MODEL.lower()).alias("prediction"))
+
+
+POINT_MODEL = " HORIZON "
+
+
+def point_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored predictions of the first holdout year and forecasts of the
+    first future year for one model, named loosely."""
+    panel = Panel(spark, data_dir)
+    model = rep.resolve_model(POINT_MODEL, [HOSTED_MODEL, *BASELINE_MODELS])
+    return rep.point_prediction(_predictions(panel), _hosted_forecasts(panel), model,
+                                panel.cutoff, panel.last_period + 1)
+
+
+def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed series with the outside forecaster's future values appended."""
+    panel = Panel(spark, data_dir)
+    return rep.history_with_forecast(panel.series, _hosted_forecasts(panel), HOSTED_MODEL,
+                                     panel.last_period)
+
+
+# Exports and saved runs -----------------------------------------------------------
+
+def export_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes predictions and both metrics tables as CSV; returns metrics by split."""
+    panel = Panel(spark, data_dir)
+    preds = materialize(_predictions(panel), panel.path("predictions"))
+    by_split = ev.metrics_by_split(preds)
+    store.export_tables({"predictions": preds, "metrics_by_split": by_split,
+                         "metrics_by_category": ev.metrics_by_category(preds)},
+                        panel.path("evaluation"))
+    return by_split
+
+
+def export_interpretability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes forecast difficulty, series diagnostics and top entities as CSV;
+    returns forecast difficulty."""
+    panel = Panel(spark, data_dir)
+    difficulty = _difficulty(panel)
+    store.export_tables({
+        "forecast_difficulty": difficulty,
+        "series_diagnostics": diag.series_diagnostics(panel.series),
+        "top_entities": prof.top_entities(prof.entity_category_share(panel.obs), 5),
+    }, panel.path("interpretability"))
+    return difficulty
+
+
+RUN_TABLES = ["obs", "series", "predictions", "metrics_by_split", "metrics_by_category",
+              "series_diagnostics", "forecast_difficulty"]
+
+
+def run_tables(panel: Panel) -> dict[str, DataFrame]:
+    """The result tables of a run, by name."""
+    preds = _predictions(panel)
+    by_cat = ev.metrics_by_category(preds)
+    diagnostics = diag.series_diagnostics(panel.series, order=False)
+    return {
+        "obs": panel.obs,
+        "series": panel.series,
+        "predictions": preds,
+        "metrics_by_split": ev.metrics_by_split(preds),
+        "metrics_by_category": by_cat,
+        "series_diagnostics": diagnostics,
+        "forecast_difficulty": ev.forecast_difficulty(by_cat, diagnostics),
+    }
+
+
+def save_and_reload_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves a run's seven tables, then reloads them in a new session and
+    returns the reloaded metrics by split."""
+    panel = Panel(spark, data_dir)
+    location = panel.path("saved_run")
+    store.save_run(run_tables(panel), location)
+    fresh = spark.newSession()
+    return store.load_run(fresh, location, RUN_TABLES)["metrics_by_split"]

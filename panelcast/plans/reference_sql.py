@@ -225,15 +225,29 @@ p AS (SELECT DISTINCT period FROM obs
       UNION SELECT CAST(last_period + i AS INTEGER) FROM cut, range(1, 9) t(i))
 SELECT period, {_LABEL.format(p='period')} AS label FROM p"""
 
-_MAGNITUDE = """CASE WHEN {x} IS NULL THEN ''
-     WHEN abs({x}) >= 1e9 THEN printf('%.2f B', floor({x} / 1e9 * 100.0 + 0.5) / 100.0)
-     WHEN abs({x}) >= 1e6 THEN printf('%.1f M', floor({x} / 1e6 * 10.0 + 0.5) / 10.0)
-     WHEN abs({x}) >= 1e3 THEN printf('%.1f K', floor({x} / 1e3 * 10.0 + 0.5) / 10.0)
-     ELSE printf('%.1f', floor({x} * 10.0 + 0.5) / 10.0) END"""
+def _fixed(x: str, places: int, suffix: str = "") -> str:
+    """Half-up text with ``places`` decimals, through the exact integer digits."""
+    scale = f"{10 ** places}.0"
+    k = f"CAST(CAST(floor(abs({x}) * {scale} + 0.5) AS BIGINT) AS VARCHAR)"
+    body = f"regexp_replace(lpad({k}, {places + 1}, '0'), '([0-9]{{{places}}})$', '.\\1')"
+    return (f"CASE WHEN {x} IS NULL THEN NULL "
+            f"WHEN abs({x}) * {scale} < 9e18 THEN "
+            f"(CASE WHEN {x} < 0 THEN '-' ELSE '' END) || {body} || '{suffix}' "
+            f"ELSE printf('%.{places}f{suffix}', {x}) END")
+
+
+def _magnitude(x: str) -> str:
+    """Short magnitude text of ``x``, as the display formatting rules give it."""
+    return (f"CASE WHEN {x} IS NULL THEN '' "
+            f"WHEN abs({x}) >= 1e9 THEN {_fixed(f'({x} / 1e9)', 2, ' B')} "
+            f"WHEN abs({x}) >= 1e6 THEN {_fixed(f'({x} / 1e6)', 1, ' M')} "
+            f"WHEN abs({x}) >= 1e3 THEN {_fixed(f'({x} / 1e3)', 1, ' K')} "
+            f"ELSE {_fixed(x, 1)} END")
+
 
 HUMANIZE_MAGNITUDE = f"""WITH {_OBS},
 t AS (SELECT entity, sum(value) AS total FROM obs GROUP BY entity)
-SELECT entity, total, {_MAGNITUDE.format(x='total')} AS total_text FROM t"""
+SELECT entity, total, {_magnitude('total')} AS total_text FROM t"""
 
 PERIOD_CHANGES = f"""WITH {_SERIES}
 SELECT category, period, value, lag(value) OVER w AS prev,
@@ -422,6 +436,60 @@ SELECT 'rolling_mean' AS model, "window", CAST(NULL AS INTEGER) AS lag, cv_rmse
 UNION ALL
 SELECT 'last_k', CAST(NULL AS INTEGER), lag, cv_rmse FROM lk"""
 
+FORMAT_REPORT = f"""WITH {_PREDICTIONS}
+SELECT model AS "Model", split AS "Split", category AS "Category",
+       coalesce(CAST(n AS VARCHAR), '') AS "N",
+       {_magnitude('mae')} AS "Mae",
+       {_magnitude('rmse')} AS "Rmse",
+       coalesce({_fixed('mape', 2, '%')}, '') AS "Mape",
+       coalesce({_fixed('smape', 2, '%')}, '') AS "Smape",
+       coalesce({_fixed('r2', 3)}, '') AS "R2"
+FROM by_cat"""
+
+RUN_SUMMARY = f"""WITH {_PREDICTIONS},
+best AS (SELECT model, rmse, mape FROM by_split WHERE split = 'test'
+         ORDER BY rmse, model LIMIT 1)
+SELECT (SELECT model FROM best) AS best_model, (SELECT rmse FROM best) AS best_test_rmse,
+       (SELECT mape FROM best) AS best_test_mape,
+       (SELECT count(DISTINCT category) FROM series) AS categories,
+       (SELECT count(DISTINCT entity) FROM obs) AS entities,
+       (SELECT min(period) FROM series) AS history_start,
+       (SELECT max(period) FROM series) AS history_end,
+       (SELECT cutoff FROM cut) AS test_start,
+       (SELECT max(period) FROM series) AS test_end,
+       'consumption_wide' AS source_name"""
+
+POINT_PREDICTION = f"""WITH {_PREDICTIONS}
+SELECT CAST(p.period AS INTEGER) AS year, p.category, p.actual, p.prediction, p.split,
+       CASE WHEN p.actual IS NOT NULL AND p.actual <> 0
+            THEN 100 * abs(p.prediction - p.actual) / abs(p.actual) END AS error_pct
+FROM preds p, cut WHERE p.model = 'Horizon' AND p.period = cut.cutoff
+UNION ALL
+SELECT CAST(year(f.ds) AS INTEGER), f.unique_id, CAST(NULL AS DOUBLE), f.horizon, 'future',
+       CAST(NULL AS DOUBLE)
+FROM hosted_forecast f, cut WHERE year(f.ds) = cut.last_period + 1"""
+
+HISTORY_WITH_FORECAST = f"""WITH {_SERIES}
+SELECT category, period, period_label, value, 'Historical' AS kind FROM series
+UNION ALL
+SELECT f.unique_id, CAST(year(f.ds) AS INTEGER), {_LABEL.format(p='year(f.ds)')}, f.horizon,
+       'Horizon Forecast'
+FROM hosted_forecast f, cut WHERE year(f.ds) > cut.last_period"""
+
+REQUEST_TRIAGE_STREAM = f"""WITH {_SERIES},
+r AS (SELECT DISTINCT request_id, requested_at, lower(trim(model_name)) AS model_key, year,
+             category FROM forecast_requests),
+bounds AS (SELECT min(period) AS first_period, max(period) AS last_period FROM series)
+SELECT request_id, requested_at, model_key, year, category,
+       CASE WHEN model_key NOT IN ('arima', 'xgboost', 'lstm') OR model_key IS NULL
+                 THEN 'unknown_model'
+            WHEN year < first_period THEN 'before_history'
+            WHEN year <= last_period THEN 'past'
+            ELSE 'future' END AS status,
+       CASE WHEN model_key IN ('arima', 'xgboost', 'lstm') AND year > last_period
+            THEN CAST(year - last_period AS INTEGER) END AS steps_ahead
+FROM r, bounds"""
+
 # Every batch job with reference SQL, by job name.
 BY_JOB = {
     "load_observations": LOAD_OBSERVATIONS,
@@ -476,4 +544,12 @@ BY_JOB = {
     "cv_summary": CV_SUMMARY,
     "best_params": BEST_PARAMS,
     "selected_params": SELECTED_PARAMS,
+    "format_report": FORMAT_REPORT,
+    "run_summary": RUN_SUMMARY,
+    "point_prediction": POINT_PREDICTION,
+    "history_with_forecast": HISTORY_WITH_FORECAST,
+    "request_triage_stream": REQUEST_TRIAGE_STREAM,
+    "export_evaluation": METRICS_BY_SPLIT,
+    "export_interpretability": FORECAST_DIFFICULTY,
+    "save_and_reload_run": METRICS_BY_SPLIT,
 }
