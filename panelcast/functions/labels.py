@@ -26,7 +26,7 @@ def fixed(x: Column, places: int, suffix: str = "") -> Column:
     scale = float(10 ** places)
     a = F.abs(x)
     k = F.floor(a * F.lit(scale) + F.lit(0.5)).cast("long").cast("string")
-    digits = F.lpad(k, places + 1, "0")
+    digits = F.when(F.length(k) <= places, F.lpad(k, places + 1, "0")).otherwise(k)
     body = F.regexp_replace(digits, f"([0-9]{{{places}}})$", ".$1") if places else k
     exact = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), body, F.lit(suffix))
     fallback = F.format_string(f"%.{places}f" + suffix.replace("%", "%%"), x)

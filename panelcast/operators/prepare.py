@@ -28,31 +28,47 @@ def _as_double(df: DataFrame, name: str):
     return F.col(name).cast("double")
 
 
-def unpivot_periods(wide: DataFrame) -> DataFrame:
-    """One row per wide row and period column, null and NaN cells included.
-
-    Output: ``entity, category, declared_total, period_label, value``.
-    """
+def _melt(wide: DataFrame) -> DataFrame:
     df = normalize_columns(wide)
     periods = period_columns(df.columns)
     if not periods:
         raise ValueError("no period columns found")
-    projected = df.select(
+    cells = F.array(*[
+        F.struct(F.lit(p.label).alias("period_label"), F.lit(p.period).alias("period"),
+                 _as_double(df, p.name).alias("value"))
+        for p in periods])
+    return df.select(
         F.col("entity").cast("string").alias("entity"),
         F.col("category").cast("string").alias("category"),
         _as_double(df, "declared_total").alias("declared_total"),
-        *[_as_double(df, p.name).alias(p.label) for p in periods],
-    )
-    return projected.unpivot(ID_COLUMNS, [p.label for p in periods],
-                             "period_label", "value")
+        F.inline(cells))
 
 
-def clean_observations(long: DataFrame) -> DataFrame:
-    """Keep cells that are neither null nor NaN; zeros and negatives stay.
+def unpivot_periods(wide: DataFrame) -> DataFrame:
+    """One row per wide row and period column, null and NaN cells included.
 
-    Adds ``period``, the integer start year from the label's first four
-    characters.
+    Output: ``entity, category, declared_total, period_label, value``.  The
+    period columns become an array of (label, period, value) structs that a
+    generator expands in the same stage as the scan: no shuffle.
     """
+    return _melt(wide).select(*ID_COLUMNS, "period_label", "value")
+
+
+def load_observations(wide: DataFrame) -> DataFrame:
+    """``obs``: ``entity, category, declared_total, period_label, period, value``.
+
+    Cells that are null or NaN are dropped; zeros and negatives stay.  The
+    label and the integer period come from the column name, so no per-row
+    parsing is needed.
+    """
+    return (_melt(wide).filter(F.col("value").isNotNull() & ~F.isnan("value"))
+            .select(*ID_COLUMNS, "period_label", F.col("period").cast("int"), "value"))
+
+
+def clean_observations(long: DataFrame) -> DataFrame:
+    """Keep cells of a long (label, value) table, such as ``unpivot_periods``
+    output, that are neither null nor NaN, adding ``period`` from the label's
+    first four characters."""
     return (
         long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
         .select(*ID_COLUMNS, "period_label",
@@ -61,11 +77,6 @@ def clean_observations(long: DataFrame) -> DataFrame:
     )
 
 
-def load_observations(wide: DataFrame) -> DataFrame:
-    """``obs``: ``entity, category, declared_total, period_label, period, value``."""
-    return clean_observations(unpivot_periods(wide))
-
-
 def canonicalize_entities(obs: DataFrame, aliases: DataFrame,
                           alias_col: str = "alias",
                           canonical_col: str = "canonical") -> DataFrame:

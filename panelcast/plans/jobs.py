@@ -16,8 +16,10 @@ from panelcast.operators import approx, diagnostics as diag, evaluate as ev
 from panelcast.operators import profile as prof, series as ser, tuning, windows as win
 from panelcast.operators.prepare import filter_categories as filter_rows, unpivot_periods as melt
 from panelcast.plans import reports as rep, storage as store
+from panelcast.operators.series import cutoff_value
 from panelcast.plans.panel import Panel
 from panelcast.session import materialize
+from panelcast.sources.tables import balanced
 from panelcast.sources.uploads import parse_uploads
 from panelcast.streaming.requests import triage_stream
 from panelcast.streaming.uploads import intake_stream, read_intake
@@ -421,7 +423,7 @@ def parse_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations of every accepted uploaded file; rejected files are
     written with their reason beside the observation table."""
     panel = Panel(spark, data_dir)
-    obs, rejected = parse_uploads(panel.table("upload_files"))
+    obs, rejected = parse_uploads(balanced(panel.table("upload_files")))
     rejected.write.mode("errorifexists").parquet(panel.path("rejected_uploads"))
     obs.write.mode("errorifexists").parquet(panel.path("upload_obs"))
     return spark.read.parquet(panel.path("upload_obs"))
@@ -517,19 +519,28 @@ RUN_TABLES = ["obs", "series", "predictions", "metrics_by_split", "metrics_by_ca
               "series_diagnostics", "forecast_difficulty"]
 
 
-def run_tables(panel: Panel) -> dict[str, DataFrame]:
-    """The result tables of a run, by name."""
-    preds = _predictions(panel)
-    by_cat = ev.metrics_by_category(preds)
-    diagnostics = diag.series_diagnostics(panel.series, order=False)
+def run_tables(panel: Panel) -> dict:
+    """The result tables of a run, in dependency order; each later table is
+    built from the saved ones before it, so the wide table is read once."""
+
+    def predictions(saved):
+        cutoff = cutoff_value(saved["series"], panel.horizon)
+        return ev.union_model_results([
+            ev.align_backtest(panel.table("hosted_backtest"), saved["series"], cutoff, HOSTED_MODEL),
+            ev.align_holdout(panel.table("hosted_forecast"), saved["series"], cutoff,
+                             panel.horizon, HOSTED_MODEL),
+            ev.baseline_predictions(saved["series"], cutoff, panel.horizon, 3),
+        ])
+
     return {
         "obs": panel.obs,
-        "series": panel.series,
-        "predictions": preds,
-        "metrics_by_split": ev.metrics_by_split(preds),
-        "metrics_by_category": by_cat,
-        "series_diagnostics": diagnostics,
-        "forecast_difficulty": ev.forecast_difficulty(by_cat, diagnostics),
+        "series": lambda saved: ser.category_series(saved["obs"]),
+        "predictions": predictions,
+        "metrics_by_split": lambda saved: ev.metrics_by_split(saved["predictions"]),
+        "metrics_by_category": lambda saved: ev.metrics_by_category(saved["predictions"]),
+        "series_diagnostics": lambda saved: diag.series_diagnostics(saved["series"], order=False),
+        "forecast_difficulty": lambda saved: ev.forecast_difficulty(
+            saved["metrics_by_category"], saved["series_diagnostics"]),
     }
 
 
@@ -538,6 +549,6 @@ def save_and_reload_run(spark: SparkSession, data_dir: str) -> DataFrame:
     returns the reloaded metrics by split."""
     panel = Panel(spark, data_dir)
     location = panel.path("saved_run")
-    store.save_run(run_tables(panel), location)
+    store.save_run(run_tables(panel), location, spark)
     fresh = spark.newSession()
     return store.load_run(fresh, location, RUN_TABLES)["metrics_by_split"]

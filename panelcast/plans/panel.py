@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators.prepare import canonicalize_entities, load_observations
 from panelcast.operators.series import category_series, cutoff_value, period_range
 from panelcast.session import materialize, new_run_dir
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import balanced, read_table
 
 WIDE_TABLE = "consumption_wide"
 HORIZON = 5
@@ -43,7 +43,7 @@ class Panel:
 
     @cached_property
     def wide(self) -> DataFrame:
-        return self.table(self.wide_table)
+        return balanced(self.table(self.wide_table))
 
     @cached_property
     def obs(self) -> DataFrame:

@@ -229,7 +229,8 @@ def _fixed(x: str, places: int, suffix: str = "") -> str:
     """Half-up text with ``places`` decimals, through the exact integer digits."""
     scale = f"{10 ** places}.0"
     k = f"CAST(CAST(floor(abs({x}) * {scale} + 0.5) AS BIGINT) AS VARCHAR)"
-    body = f"regexp_replace(lpad({k}, {places + 1}, '0'), '([0-9]{{{places}}})$', '.\\1')"
+    digits = f"(CASE WHEN length({k}) <= {places} THEN lpad({k}, {places + 1}, '0') ELSE {k} END)"
+    body = f"regexp_replace({digits}, '([0-9]{{{places}}})$', '.\\1')"
     return (f"CASE WHEN {x} IS NULL THEN NULL "
             f"WHEN abs({x}) * {scale} < 9e18 THEN "
             f"(CASE WHEN {x} < 0 THEN '-' ELSE '' END) || {body} || '{suffix}' "

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 COMPLETE_MARKER = "_RUN_COMPLETE"
 
@@ -37,18 +38,33 @@ def export_tables(tables: Mapping[str, DataFrame], folder: str, mode: str = "err
     return paths
 
 
-def save_run(tables: Mapping[str, DataFrame], location: str) -> None:
-    """Write every table as Parquet below ``location``, then write a marker
-    listing the tables and their row counts.  The marker is written last, so
-    a save that stopped part-way is never taken as complete."""
-    counts = {}
-    for name, df in tables.items():
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet at a new ``path``; returns the rows written,
+    counted by the write job itself."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return int(seen.get["rows"])
+
+
+def save_run(tables: Mapping[str, DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]],
+             location: str, spark: SparkSession) -> dict[str, DataFrame]:
+    """Write every table as Parquet below ``location``, then a marker listing
+    the tables and their row counts.  The marker is written last, so a save
+    that stopped part-way is never taken as complete.
+
+    A table may be given as a function of the tables saved before it, so
+    later tables are computed from saved ones rather than from the inputs.
+    Returns the saved tables as read back.
+    """
+    counts, saved = {}, {}
+    for name, table in tables.items():
+        df = table(saved) if callable(table) else table
         path = os.path.join(location, name)
-        df.write.mode("errorifexists").parquet(path)
-        counts[name] = df.sparkSession.read.parquet(path).count()
-    spark = next(iter(tables.values())).sparkSession
+        counts[name] = write_counted(df, path)
+        saved[name] = spark.read.parquet(path)
     marker = spark.createDataFrame([(json.dumps(counts),)], "tables string")
     marker.coalesce(1).write.mode("errorifexists").text(os.path.join(location, COMPLETE_MARKER))
+    return saved
 
 
 def load_run(spark: SparkSession, location: str, names: list[str]) -> dict[str, DataFrame]:
