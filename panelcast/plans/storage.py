@@ -18,14 +18,17 @@ COMPLETE_MARKER = "_RUN_COMPLETE"
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """A CSV folder with a header line; numbers keep full precision."""
+    """A CSV folder with a header line; numbers keep full precision and text
+    keeps its leading and trailing spaces."""
     (df.write.mode(mode).option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "").option("emptyValue", '""').csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a folder written by ``write_csv`` with the schema of ``like``."""
     return (spark.read.option("header", "true").option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("nullValue", "").schema(like.schema).csv(path))
 
 
