@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models import arima, gbt
+from panelcast.models import arima, gbt, lstm
 from panelcast.operators import evaluate as ev
 from panelcast.operators import tuning
 from panelcast.plans.jobs import BASELINE_MODELS, CV_H, CV_N
@@ -21,7 +21,9 @@ from panelcast.plans.reports import resolve_model
 FORECAST_HORIZON = 5
 TREE_PARAMS = gbt.TreeParams(n_lags=3, n_estimators=20, max_depth=2, learning_rate=0.08)
 TREE_GRID = gbt.parameter_grid(n_lags=[3, 5], n_estimators=[10], max_depth=[2])
-FORECAST_MODELS = [arima.MODEL, gbt.MODEL]
+LSTM_PARAMS = lstm.LstmParams(sequence_length=3, hidden_size=8, learning_rate=0.01,
+                              dropout=0.0, epochs=15)
+FORECAST_MODELS = [arima.MODEL, gbt.MODEL, lstm.MODEL]
 
 
 def arima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +74,20 @@ def gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return gbt.gbt_forecast(model, panel.series, TREE_PARAMS, FORECAST_HORIZON)
 
 
+def lstm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence model fitted before the cutoff, scored one step ahead."""
+    panel = Panel(spark, data_dir)
+    return lstm.lstm_backtest(panel.series, panel.cutoff, LSTM_PARAMS, panel.horizon)
+
+
+def lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive sequence-model forecast five periods past each series' last
+    one; the production fit leaves out the holdout, as the backtest does."""
+    panel = Panel(spark, data_dir)
+    model, encoding = lstm.lstm_fit(panel.series, LSTM_PARAMS, panel.cutoff - 1)
+    return lstm.lstm_forecast(model, encoding, panel.series, FORECAST_HORIZON)
+
+
 FORECAST_MODEL = "arima"
 
 
@@ -79,19 +95,21 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of a model chosen by name (any case), five periods ahead,
     as ``model, category, period, period_label, prediction``."""
     model = resolve_model(FORECAST_MODEL, FORECAST_MODELS)
-    rows = arima_forecast(spark, data_dir) if model == arima.MODEL else gbt_forecast(spark, data_dir)
+    by_model = {arima.MODEL: arima_forecast, gbt.MODEL: gbt_forecast, lstm.MODEL: lstm_forecast}
+    rows = by_model[model](spark, data_dir)
     return rows.select(F.lit(model).alias("model"), "category", "period", "period_label",
                        "prediction")
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error metrics per model and split for ARIMA, the trees and the
+    """Error metrics per model and split for ARIMA, the trees, the LSTM and the
     baselines on one shared holdout: the backtest of a full run."""
     panel = Panel(spark, data_dir)
     preds = ev.union_model_results([
         arima.arima_backtest(panel.series, panel.cutoff, panel.horizon),
         gbt.gbt_backtest(panel.series, panel.cutoff, TREE_PARAMS, panel.horizon),
+        lstm.lstm_backtest(panel.series, panel.cutoff, LSTM_PARAMS, panel.horizon),
         ev.baseline_predictions(panel.series, panel.cutoff, panel.horizon, 3),
     ])
     return ev.metrics_by_split(preds).filter(F.col("model").isin(
-        [arima.MODEL, gbt.MODEL, *BASELINE_MODELS]))
+        [arima.MODEL, gbt.MODEL, lstm.MODEL, *BASELINE_MODELS]))
