@@ -552,3 +552,16 @@ def save_and_reload_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store.save_run(run_tables(panel), location, spark)
     fresh = spark.newSession()
     return store.load_run(fresh, location, RUN_TABLES)["metrics_by_split"]
+
+
+def context_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run's metrics, diagnostics, top entities and outside forecasts as
+    rounded JSON records, with one sentence per entity profile."""
+    panel = Panel(spark, data_dir)
+    preds = _predictions(panel)
+    return rep.context_records({
+        "metrics_by_split": ev.metrics_by_split(preds),
+        "series_diagnostics": diag.series_diagnostics(panel.series, order=False),
+        "top_entities": prof.top_entities(prof.entity_category_share(panel.obs), 5),
+        "forecast": _hosted_forecasts(panel).withColumn("model", F.lit(HOSTED_MODEL)),
+    }, prof.entity_profile(panel.obs))

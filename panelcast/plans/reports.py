@@ -126,3 +126,35 @@ def history_with_forecast(series: DataFrame, forecasts: DataFrame, model: str,
     if categories is not None:
         out = out.filter(F.col("category").isin(list(categories)))
     return out
+
+
+def _records(section: str, df: DataFrame, digits: int = 3) -> DataFrame:
+    """``section, record``: each row as a JSON object, doubles rounded."""
+    cols = [F.bround(F.col(f.name), digits).alias(f.name)
+            if isinstance(f.dataType, T.DoubleType) else F.col(f.name) for f in df.schema.fields]
+    return df.select(F.lit(section).alias("section"), F.to_json(F.struct(*cols)).alias("record"))
+
+
+def profile_sentences(profiles: DataFrame) -> DataFrame:
+    """One plain sentence per entity profile."""
+    growth = F.when(F.col("cagr_pct").isNull(), F.lit("n/a")).otherwise(
+        F.concat(F.format_number("cagr_pct", 2), F.lit("%")))
+    text = F.concat(
+        F.col("entity"), F.lit(": total "), F.format_number("total", 0),
+        F.lit(" over "), F.col("first_period").cast("string"), F.lit("–"),
+        F.col("last_period").cast("string"), F.lit(", mostly "),
+        F.coalesce(F.col("dominant_category"), F.lit("no category")),
+        F.lit(", growth "), growth, F.lit(" a period."))
+    return profiles.select(F.lit("entity_profile").alias("section"), text.alias("record"))
+
+
+def context_records(sections: dict[str, DataFrame], profiles: DataFrame | None = None) -> DataFrame:
+    """The summary tables of a run as one ``(section, record)`` table: each
+    table's rows as rounded JSON records, plus one sentence per entity."""
+    parts = [_records(name, df) for name, df in sections.items()]
+    if profiles is not None:
+        parts.append(profile_sentences(profiles))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
