@@ -230,3 +230,125 @@ def lstm_forecast(model: LstmModel, encoding: DataFrame, series: DataFrame,
                             "category string, period int, step int, prediction double")
     return out.select("category", "period", period_label("period").alias("period_label"),
                       "step", "prediction")
+
+
+def lstm_grid(**choices) -> list[LstmParams]:
+    """All combinations of the given settings, the last name varying fastest."""
+    import itertools
+
+    names = list(choices)
+    return [LstmParams(**dict(zip(names, combo)))
+            for combo in itertools.product(*[choices[n] for n in names])]
+
+
+def _joint_gradient_fn(weights, jobs: list[dict], width: int):
+    def run(batches):
+        ws = weights.value
+        totals = {j["id"]: np.zeros(ws[j["id"]].shape[0]) for j in jobs}
+        losses = {j["id"]: 0.0 for j in jobs}
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            for j in jobs:
+                rows = pdf[(pdf["n"] == j["n"]) & (pdf["period"] < j["fold_cutoff"])]
+                if len(rows) == 0:
+                    continue
+                s = j["scaler"]
+                x = _inputs([(np.asarray(v) - s.input_mean) / s.input_std for v in rows["history"]],
+                            rows["cat"], width)
+                y = (rows["target"].to_numpy(dtype=np.float64) - s.target_mean) / s.target_std
+                p = K.unflatten(ws[j["id"]], 1 + width, j["hidden"])
+                mask = (K.dropout_mask(rows["row_key"].to_numpy(), j["epoch"], SEED, j["dropout"])
+                        if j["dropout"] > 0 else None)
+                g, l2 = K.sse_gradient(p, x, y, mask)
+                totals[j["id"]] += g
+                losses[j["id"]] += l2
+        yield pd.DataFrame({"id": list(totals), "g": [t.tolist() for t in totals.values()],
+                            "loss": list(losses.values())})
+    return run
+
+
+def _joint_score_fn(weights, jobs: list[dict], width: int, h: int):
+    def run(batches):
+        ws = weights.value
+        for pdf in batches:
+            out = []
+            for j in jobs:
+                lo, hi = j["fold_cutoff"], j["fold_cutoff"] + h
+                rows = pdf[(pdf["n"] == j["n"]) & (pdf["period"] >= lo) & (pdf["period"] < hi)]
+                if len(rows) == 0:
+                    continue
+                s = j["scaler"]
+                x = _inputs([(np.asarray(v) - s.input_mean) / s.input_std for v in rows["history"]],
+                            rows["cat"], width)
+                pred, _ = K.forward(K.unflatten(ws[j["id"]], 1 + width, j["hidden"]), x)
+                out.append(pd.DataFrame({"id": j["id"], "actual": rows["target"].to_numpy(),
+                                         "prediction": pred * s.target_std + s.target_mean}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+    return run
+
+
+def lstm_cv_scores(series: DataFrame, grid: list[LstmParams], folds, h: int = 3) -> DataFrame:
+    """Validation RMSE of every setting in every fold, all trained together.
+
+    Each epoch is one Spark job for the whole grid: the weights of every
+    (setting, fold) pair are broadcast together and each partition returns
+    one gradient per pair.  Each fold is scaled on its own training windows.
+    """
+    from panelcast.functions.metrics import rmse_aggregate
+
+    if not folds:
+        raise ValueError("no usable cross-validation fold")
+    spark = series.sparkSession
+    ship_package(spark)
+    epochs = {p.epochs for p in grid}
+    if len(epochs) != 1:
+        raise ValueError("settings trained together must share the epoch count")
+    encoding = encode_categories(series)
+    width = encoding.count()
+    lengths = sorted({p.sequence_length for p in grid})
+    windows = {n: sequence_windows(series, n, encoding=encoding) for n in lengths}
+    data = None
+    for n, w in windows.items():
+        part = w.select("category", "period", "history", "target",
+                        F.coalesce("category_index", F.lit(-1)).alias("cat"),
+                        F.xxhash64("category", "period").alias("row_key"), F.lit(n).alias("n"))
+        data = part if data is None else data.unionByName(part)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    jobs = []
+    for cid, params in enumerate(grid, start=1):
+        for f in folds:
+            scaler = fit_scaler(windows[params.sequence_length], f.fold_cutoff)
+            jobs.append({"id": len(jobs), "candidate_id": cid, "fold": f.fold,
+                         "fold_cutoff": f.fold_cutoff, "n": params.sequence_length,
+                         "hidden": params.hidden_size, "dropout": params.dropout,
+                         "scaler": scaler, "params": params})
+    counts = data.agg(*[F.count_if((F.col("n") == j["n"]) & (F.col("period") < j["fold_cutoff"]))
+                        .alias(f"c{j['id']}") for j in jobs]).first()
+    rows = {j["id"]: counts[f"c{j['id']}"] for j in jobs}
+    weights = {j["id"]: K.flatten(K.init_params(1 + width, j["hidden"], SEED)) for j in jobs}
+    optim = {j["id"]: K.Adam(weights[j["id"]].size, j["params"].learning_rate) for j in jobs}
+    for epoch in range(epochs.pop()):
+        bc = spark.sparkContext.broadcast(weights)
+        step_jobs = [{**{k: v for k, v in j.items() if k != "params"}, "epoch": epoch} for j in jobs]
+        parts = data.mapInPandas(_joint_gradient_fn(bc, step_jobs, width),
+                                 "id int, g array<double>, loss double")
+        sums = (parts.select("id", array_to_vector("g").alias("g"))
+                .groupBy("id").agg(Summarizer.sum(F.col("g")).alias("g")).collect())
+        for r in sums:
+            if rows[r.id]:
+                weights[r.id] = optim[r.id].step(weights[r.id], r.g.toArray() / rows[r.id])
+        bc.unpersist()
+    bc = spark.sparkContext.broadcast(weights)
+    score_jobs = [{k: v for k, v in j.items() if k != "params"} for j in jobs]
+    scored = data.mapInPandas(_joint_score_fn(bc, score_jobs, width, h),
+                              "id int, actual double, prediction double")
+    rmse = {r.id: r.rmse for r in scored.groupBy("id").agg(rmse_aggregate()).collect()}
+    data.unpersist()
+    out = [(j["candidate_id"], j["fold"], j["fold_cutoff"], rmse.get(j["id"]),
+            j["params"].sequence_length, j["params"].hidden_size, j["params"].learning_rate,
+            j["params"].dropout, j["params"].epochs) for j in jobs if j["id"] in rmse]
+    return spark.createDataFrame(out, "candidate_id int, fold int, fold_cutoff int, rmse double, "
+                                      "sequence_length int, hidden_size int, learning_rate double, "
+                                      "dropout double, epochs int")

@@ -23,6 +23,8 @@ TREE_PARAMS = gbt.TreeParams(n_lags=3, n_estimators=20, max_depth=2, learning_ra
 TREE_GRID = gbt.parameter_grid(n_lags=[3, 5], n_estimators=[10], max_depth=[2])
 LSTM_PARAMS = lstm.LstmParams(sequence_length=3, hidden_size=8, learning_rate=0.01,
                               dropout=0.0, epochs=15)
+LSTM_GRID = lstm.lstm_grid(sequence_length=[3, 5], hidden_size=[4, 8], learning_rate=[0.01],
+                           dropout=[0.0], epochs=[10])
 FORECAST_MODELS = [arima.MODEL, gbt.MODEL, lstm.MODEL]
 
 
@@ -80,6 +82,16 @@ def lstm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lstm.lstm_backtest(panel.series, panel.cutoff, LSTM_PARAMS, panel.horizon)
 
 
+def lstm_tune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean time-ordered CV RMSE of each sequence-model setting, best first;
+    all settings and folds are trained together, one Spark job per epoch."""
+    panel = Panel(spark, data_dir)
+    folds = tuning.usable_folds(panel.series, panel.cutoff, CV_H, CV_N)
+    scores = lstm.lstm_cv_scores(panel.series, LSTM_GRID, folds, CV_H)
+    return tuning.cv_summary(scores, ["sequence_length", "hidden_size", "learning_rate",
+                                      "dropout", "epochs"])
+
+
 def lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive sequence-model forecast five periods past each series' last
     one; the production fit leaves out the holdout, as the backtest does."""

@@ -169,3 +169,24 @@ def test_lstm_reload_and_forecast_prefix(spark):
 def test_supervised_features_columns(spark):
     cols = supervised_features(_panel(spark, n=6), 3).columns
     assert cols[:4] == ["category", "period", "period_label", "target"]
+
+
+def test_joint_tuning_equals_separate_training(spark):
+    from panelcast.functions.metrics import rmse_aggregate
+    from panelcast.operators.tuning import Fold
+    from panelcast.operators.windows import encode_categories, sequence_windows
+
+    series = _panel(spark, n=16)
+    params = lstm.LstmParams(sequence_length=3, hidden_size=4, learning_rate=0.01,
+                             dropout=0.1, epochs=3)
+    fold = Fold(1, 2000, 0, 0)
+    joint = lstm.lstm_cv_scores(series, [params], [fold], 3).first()
+    enc = encode_categories(series)
+    windows = sequence_windows(series, 3, encoding=enc)
+    scaler = lstm.fit_scaler(windows, 2000)
+    model = lstm.lstm_train(windows.filter("period < 2000"), 3, params, scaler)
+    valid = windows.filter("period >= 2000 AND period < 2003")
+    scored = lstm.lstm_score(model, valid).join(
+        valid.select("category", "period", F.col("target").alias("actual")), ["category", "period"])
+    alone = scored.agg(rmse_aggregate()).first()[0]
+    assert joint.rmse == pytest.approx(alone, rel=1e-9)
