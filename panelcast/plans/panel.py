@@ -16,6 +16,7 @@ from panelcast.operators.prepare import canonicalize_entities, load_observations
 from panelcast.operators.series import category_series, cutoff_value, period_range
 from panelcast.session import materialize, new_run_dir
 from panelcast.sources.tables import balanced, read_table
+from panelcast.sources.wide import normalize_columns
 
 WIDE_TABLE = "consumption_wide"
 HORIZON = 5
@@ -51,7 +52,11 @@ class Panel:
 
     @cached_property
     def canonical_obs(self) -> DataFrame:
-        return canonicalize_entities(self.obs, self.table("entity_aliases"))
+        """Observations with canonical entity names.  The aliases are applied
+        to the wide rows, before the unpivot, so the join probes one row per
+        wide row instead of one per period cell; the result is the same."""
+        wide = normalize_columns(self.wide)
+        return load_observations(canonicalize_entities(wide, self.table("entity_aliases")))
 
     @cached_property
     def series_lazy(self) -> DataFrame:
