@@ -10,11 +10,12 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators.prepare import canonicalize_entities, load_observations
-from panelcast.operators.series import category_series, cutoff_value, period_range
-from panelcast.session import materialize, new_run_dir
+from panelcast.operators.series import category_series
+from panelcast.session import new_run_dir
 from panelcast.sources.tables import balanced, read_table
 from panelcast.sources.wide import normalize_columns
 
@@ -64,12 +65,22 @@ class Panel:
 
     @cached_property
     def series(self) -> DataFrame:
-        """The category series, written once and read back."""
-        return materialize(self.series_lazy, self.path("series"))
+        """The category series, written once and read back; the largest
+        period is observed by the same write job."""
+        seen = Observation()
+        bounds = [F.max("period").alias("last"), F.min("period").alias("first")]
+        path = self.path("series")
+        self.series_lazy.observe(seen, *bounds).write.mode("errorifexists").parquet(path)
+        self._bounds = seen.get
+        return self.spark.read.parquet(path)
 
     @cached_property
     def cutoff(self) -> int:
-        return cutoff_value(self.series, self.horizon)
+        self.series
+        last = self._bounds.get("last")
+        if last is None:
+            raise ValueError("no series rows: the holdout cutoff is undefined")
+        return int(last) - self.horizon + 1
 
     @cached_property
     def last_period(self) -> int:
@@ -77,4 +88,8 @@ class Panel:
 
     @cached_property
     def first_period(self) -> int:
-        return period_range(self.series)[0]
+        self.series
+        first = self._bounds.get("first")
+        if first is None:
+            raise ValueError("no series rows")
+        return int(first)

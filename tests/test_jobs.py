@@ -121,3 +121,22 @@ def test_unknown_model_name_fails():
     assert resolve_model(" HORIZON ", ["Horizon", "mean_3"]) == "Horizon"
     with pytest.raises(ValueError, match="unknown model"):
         resolve_model("prophet", ["Horizon"])
+
+
+def test_wide_csv_round_trip(spark, sf001):
+    from panelcast.operators.prepare import load_observations
+    from panelcast.sources.wide import read_wide_csv
+
+    panel = Panel(spark, sf001)
+    wide = panel.table("consumption_wide").drop("notes")
+    path = panel.path("wide_csv")
+    storage.write_csv(wide, path)
+    from_csv = load_observations(read_wide_csv(spark, path))
+    from_parquet = load_observations(wide)
+    assert _rows(from_csv) == _rows(from_parquet)
+
+
+def test_cutoff_observed_by_series_write(spark, sf001):
+    panel = Panel(spark, sf001)
+    assert panel.cutoff == jobs.holdout_cutoff(spark, sf001).first().cutoff
+    assert panel.first_period == panel.series.agg(F.min("period")).first()[0]
