@@ -16,7 +16,7 @@ from panelcast.operators import evaluate as ev
 from panelcast.operators import tuning
 from panelcast.plans.jobs import BASELINE_MODELS, CV_H, CV_N
 from panelcast.plans.panel import Panel
-from panelcast.plans.reports import resolve_model
+from panelcast.plans.reports import point_prediction, resolve_model
 
 FORECAST_HORIZON = 5
 TREE_PARAMS = gbt.TreeParams(n_lags=3, n_estimators=20, max_depth=2, learning_rate=0.08)
@@ -113,6 +113,23 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                        "prediction")
 
 
+POINT_MODEL = " Arima "
+
+
+def model_point_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For a model named loosely: its stored backtest predictions of the
+    first holdout year with percent error, and its forecasts of the year
+    after next, each series forecast from its own last period (a series
+    that ends early still gets a forecast)."""
+    panel = Panel(spark, data_dir)
+    model = resolve_model(POINT_MODEL, [arima.MODEL])
+    past_year, future_year = panel.cutoff, panel.last_period + 2
+    preds = arima.arima_backtest(panel.series, panel.cutoff, panel.horizon)
+    state = arima.arima_state(arima.arima_fit(panel.series))
+    ahead = arima.arima_forecast(state, until=future_year)
+    return point_prediction(preds, ahead, model, past_year, future_year)
+
+
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error metrics per model and split for ARIMA, the trees, the LSTM and the
     baselines on one shared holdout: the backtest of a full run."""
