@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from panelcast.functions.labels import humanize_magnitude, period_label
 from panelcast.functions.numbers import strict_number
