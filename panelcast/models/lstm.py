@@ -27,7 +27,7 @@ from panelcast.functions.labels import period_label
 from panelcast.models import lstm_kernel as K
 from panelcast.operators.tuning import standardize_sequences
 from panelcast.operators.windows import encode_categories, sequence_windows
-from panelcast.session import ship_package
+from panelcast.session import ship_package, task_slots
 
 MODEL = "LSTM"
 SEED = 42
@@ -111,7 +111,8 @@ def lstm_train(windows: DataFrame, width: int, params: LstmParams, scaler: Scale
     """Train on ``windows`` (already restricted to training rows)."""
     spark = windows.sparkSession
     ship_package(spark)
-    data = _scaled(windows, scaler).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _scaled(windows, scaler).repartition(task_slots(spark)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     rows = data.count()
     if rows == 0:
         data.unpersist()
@@ -315,7 +316,7 @@ def lstm_cv_scores(series: DataFrame, grid: list[LstmParams], folds, h: int = 3)
                         F.coalesce("category_index", F.lit(-1)).alias("cat"),
                         F.xxhash64("category", "period").alias("row_key"), F.lit(n).alias("n"))
         data = part if data is None else data.unionByName(part)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = data.repartition(task_slots(spark)).persist(StorageLevel.MEMORY_AND_DISK)
     jobs = []
     for cid, params in enumerate(grid, start=1):
         for f in folds:

@@ -113,6 +113,18 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                        "prediction")
 
 
+def entity_arima_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout errors of ARIMA fitted to every canonical entity and category
+    series: one fit per series, all in parallel, then metrics per series."""
+    from panelcast.operators.profile import entity_category_period_totals
+
+    panel = Panel(spark, data_dir)
+    series = entity_category_period_totals(panel.canonical_obs)
+    preds = arima.arima_backtest(series, panel.cutoff, panel.horizon,
+                                 keys=["entity", "category"], value="total")
+    return ev.metrics_by(preds.filter(F.col("split") == "test"), ["entity", "category"])
+
+
 POINT_MODEL = " Arima "
 
 

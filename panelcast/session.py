@@ -103,3 +103,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def task_slots(spark: SparkSession) -> int:
+    """Partitions to give a CPU-heavy Python stage: at least one per core.
+
+    Adaptive execution sizes partitions by bytes, which for small inputs
+    with expensive per-row work (model fits) would leave most cores idle.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
