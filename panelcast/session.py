@@ -106,10 +106,11 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def task_slots(spark: SparkSession) -> int:
-    """Partitions to give a CPU-heavy Python stage: at least one per core.
+    """Partitions to give a CPU-heavy Python stage: one per core.
 
     Adaptive execution sizes partitions by bytes, which for small inputs
-    with expensive per-row work (model fits) would leave most cores idle.
+    with expensive per-row work (model fits) would leave most cores idle;
+    the shuffle-partition setting, sized for data volume, would instead add
+    many near-empty tasks to every training epoch.
     """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(spark.sparkContext.defaultParallelism, shuffle)
+    return spark.sparkContext.defaultParallelism
