@@ -140,3 +140,21 @@ def test_cutoff_observed_by_series_write(spark, sf001):
     panel = Panel(spark, sf001)
     assert panel.cutoff == jobs.holdout_cutoff(spark, sf001).first().cutoff
     assert panel.first_period == panel.series.agg(F.min("period")).first()[0]
+
+
+def test_forecast_and_point_lookup_shapes(spark, tiny):
+    from panelcast.plans import models
+
+    fc = models.forecast(spark, tiny)
+    assert fc.columns == ["model", "category", "period", "period_label", "prediction"]
+    rows = fc.collect()
+    assert rows and {r.model for r in rows} == {"ARIMA"}
+    steps = {}
+    for r in rows:
+        steps.setdefault(r.category, []).append(r.period)
+    assert all(len(p) == 5 and p == list(range(min(p), min(p) + 5)) for p in map(sorted, steps.values()))
+    point = models.model_point_prediction(spark, tiny)
+    assert point.columns == ["year", "category", "actual", "prediction", "split", "error_pct"]
+    got = point.collect()
+    assert {r.split for r in got} <= {"test", "future"}
+    assert all(r.actual is None and r.error_pct is None for r in got if r.split == "future")
