@@ -12,6 +12,8 @@ import os
 from dataclasses import asdict
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,3 +53,35 @@ def load_lstm(spark: SparkSession, path: str) -> tuple[LstmModel, DataFrame]:
                       np.asarray(row.weights, dtype=np.float64),
                       Scaler(**json.loads(row.scaler)), list(row.losses))
     return model, spark.read.parquet(os.path.join(path, "encoding"))
+
+
+MODEL_PARTS = ("arima", "trees", "lstm")
+
+
+def save_models(spark: SparkSession, location: str, state: DataFrame, trees: PipelineModel,
+                network: LstmModel, encoding: DataFrame) -> None:
+    """Save all fitted models below a new ``location``, a marker last."""
+    save_arima_state(state, os.path.join(location, "arima"))
+    save_gbt(trees, os.path.join(location, "trees"))
+    save_lstm(spark, network, encoding, os.path.join(location, "lstm"))
+    spark.createDataFrame([(name,) for name in MODEL_PARTS], "model string").write.mode(
+        "errorifexists").parquet(os.path.join(location, "complete"))
+
+
+def load_models(spark: SparkSession, location: str) -> tuple[
+        DataFrame, PipelineModel, LstmModel, DataFrame]:
+    """Load all models of a complete save; the error names any missing one."""
+    loaders = {"arima": lambda path: load_arima_state(spark, path), "trees": load_gbt,
+               "lstm": lambda path: load_lstm(spark, path),
+               "complete": lambda path: spark.read.parquet(path)}
+    found, missing = {}, []
+    for name, load in loaders.items():
+        try:
+            found[name] = load(os.path.join(location, name))
+        except (AnalysisException, Py4JJavaError) as error:
+            missing.append(name)
+            cause = error
+    if missing:
+        raise FileNotFoundError(
+            f"saved models at {location} lack: {', '.join(missing)}") from cause
+    return found["arima"], found["trees"], *found["lstm"]

@@ -3,20 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count of a side that an operator hints for broadcast; above
-# it the join is left to a shuffle (with adaptive skew handling).
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking that it has at most
-    ``max_rows`` rows; a larger side is returned unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def scalar(df: DataFrame, column: str):
     """The value of ``column`` in the first row of a one-row aggregate."""

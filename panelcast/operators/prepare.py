@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.numbers import strict_number
-from panelcast.operators.common import broadcast_if_small
 from panelcast.sources.wide import normalize_columns, period_columns
 
 ID_COLUMNS = ["entity", "category", "declared_total"]
@@ -87,7 +86,7 @@ def canonicalize_entities(obs: DataFrame, aliases: DataFrame,
     """
     mapping = aliases.select(F.col(alias_col).alias("_alias"),
                              F.col(canonical_col).alias("_canonical"))
-    joined = obs.join(broadcast_if_small(mapping),
+    joined = obs.join(mapping,
                       obs["entity"] == mapping["_alias"], "left")
     return joined.select(
         *[F.coalesce(F.col("_canonical"), F.col("entity")).alias("entity")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.labels import period_label
 from panelcast.functions.metrics import EPS
-from panelcast.operators.common import broadcast_if_small
 
 
 def category_counts(wide: DataFrame, column: str = "category") -> DataFrame:
@@ -56,7 +55,6 @@ def duplicate_wide_keys(wide: DataFrame, entity: str = "entity",
     key_cols = [F.col(entity).alias("_e"), F.col(category).alias("_c")]
     repeated = (wide.select(*key_cols).groupBy("_e", "_c")
                 .agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1))
-    repeated = broadcast_if_small(repeated)
     cond = wide[entity].eqNullSafe(repeated["_e"]) & wide[category].eqNullSafe(repeated["_c"])
     rows = wide.join(repeated, cond, "left_semi")
     versions = rows.groupBy(*wide.columns).agg(F.count(F.lit(1)).alias("_n"))

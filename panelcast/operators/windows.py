@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import EPS
-from panelcast.operators.common import broadcast_if_small
 
 
 def series_window(keys: Sequence[str], order: str = "period"):
@@ -109,7 +108,7 @@ def sequence_windows(series: DataFrame, n: int = 3, key: str = "category",
         .filter(F.col("_row") > n).drop("_row")
     )
     enc = encoding if encoding is not None else encode_categories(series, key)
-    enc = broadcast_if_small(enc.select(key, "category_index"))
+    enc = enc.select(key, "category_index")
     return windows.join(enc, key, "left").select(
         key, "period", F.col("history").cast("array<double>").alias("history"),
         "target", "category_index")

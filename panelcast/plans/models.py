@@ -2,42 +2,47 @@
 the per-series ARIMA model and the global boosted-tree model, each a
 function of ``(spark, data_dir)``.
 
-Tree jobs use a small configuration (few, shallow trees) so that they stay
-quick; pass other ``TreeParams`` to the model functions for a full run.
+The boosted trees and the sequence model use the settings that won the full
+tuning grids; the grids themselves are what the tuning jobs search.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models import arima, gbt, lstm
+from panelcast.functions.labels import period_label
+from panelcast.models import arima, gbt, lstm, store
 from panelcast.operators import evaluate as ev
 from panelcast.operators import tuning
 from panelcast.plans.jobs import BASELINE_MODELS, CV_H, CV_N
 from panelcast.plans.panel import Panel
 from panelcast.plans.reports import point_prediction, resolve_model
+from panelcast.sources.tables import read_table
 
 FORECAST_HORIZON = 5
-TREE_PARAMS = gbt.TreeParams(n_lags=3, n_estimators=20, max_depth=2, learning_rate=0.08)
-TREE_GRID = gbt.parameter_grid(n_lags=[3, 5], n_estimators=[10], max_depth=[2])
-LSTM_PARAMS = lstm.LstmParams(sequence_length=3, hidden_size=8, learning_rate=0.01,
-                              dropout=0.0, epochs=15)
-LSTM_GRID = lstm.lstm_grid(sequence_length=[3, 5], hidden_size=[4, 8], learning_rate=[0.01],
-                           dropout=[0.0], epochs=[10])
+TREE_PARAMS = gbt.TreeParams(n_lags=5, n_estimators=300, max_depth=2, learning_rate=0.08)
+TREE_GRID = gbt.parameter_grid(n_lags=[3, 5], n_estimators=[150, 300], max_depth=[2, 4],
+                               learning_rate=[0.03, 0.08], min_child_weight=[1, 3])
+LSTM_PARAMS = lstm.LstmParams(sequence_length=3, hidden_size=32, learning_rate=0.01,
+                              dropout=0.0, epochs=200)
+LSTM_GRID = lstm.lstm_grid(sequence_length=[3, 5], hidden_size=[16, 32],
+                           learning_rate=[0.005, 0.01], dropout=[0.0, 0.1], epochs=[200])
 FORECAST_MODELS = [arima.MODEL, gbt.MODEL, lstm.MODEL]
 
 
 def arima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA(1,1,1) per category: in-sample and multi-step holdout predictions."""
     panel = Panel(spark, data_dir)
-    return arima.arima_backtest(panel.series, panel.cutoff, panel.horizon)
+    return arima.arima_backtest(panel.series, panel.cutoff, panel.horizon, from_zero=True)
 
 
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA fitted on all history, five periods past each series' last one."""
     panel = Panel(spark, data_dir)
-    state = arima.arima_state(arima.arima_fit(panel.series))
+    state = arima.arima_state(arima.arima_fit(panel.series, from_zero=True))
     return arima.arima_forecast(state, horizon=FORECAST_HORIZON)
 
 
@@ -46,10 +51,10 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     and from the holdout cutoff, as test rows, in the predictions layout."""
     panel = Panel(spark, data_dir)
     origins = [c for _, c in tuning.fold_cutoffs(panel.cutoff, CV_H, CV_N)]
-    folds = arima.rolling_backtest(panel.series, origins, CV_H).select(
+    folds = arima.rolling_backtest(panel.series, origins, CV_H, from_zero=True).select(
         F.lit("ARIMA rolling").alias("model"), "category", "period", "period_label", "actual",
         "prediction", F.lit("train").alias("split"))
-    holdout = arima.arima_backtest(panel.series, panel.cutoff, panel.horizon).filter(
+    holdout = arima.arima_backtest(panel.series, panel.cutoff, panel.horizon, from_zero=True).filter(
         F.col("split") == "test").withColumn("model", F.lit("ARIMA rolling"))
     return folds.unionByName(holdout)
 
@@ -136,18 +141,70 @@ def model_point_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = Panel(spark, data_dir)
     model = resolve_model(POINT_MODEL, [arima.MODEL])
     past_year, future_year = panel.cutoff, panel.last_period + 2
-    preds = arima.arima_backtest(panel.series, panel.cutoff, panel.horizon)
-    state = arima.arima_state(arima.arima_fit(panel.series))
+    preds = arima.arima_backtest(panel.series, panel.cutoff, panel.horizon, from_zero=True)
+    state = arima.arima_state(arima.arima_fit(panel.series, from_zero=True))
     ahead = arima.arima_forecast(state, until=future_year)
     return point_prediction(preds, ahead, model, past_year, future_year)
 
 
+def model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production forecasts of all three models saved, loaded and run again.
+
+    ``model, category, period, period_label, prediction, prediction_before``
+    for the five periods after each series' own last one; the first prediction
+    comes from the loaded model, the second from the fitted one.  Series that
+    are too short for a model have null predictions.
+    """
+    panel = Panel(spark, data_dir)
+    state = arima.arima_state(arima.arima_fit(panel.series, from_zero=True))
+    trees = gbt.fit(panel.series, TREE_PARAMS)
+    network, encoding = lstm.lstm_fit(panel.series, LSTM_PARAMS, panel.cutoff - 1)
+    location = panel.path("models")
+    store.save_models(spark, location, state, trees, network, encoding)
+    loaded = store.load_models(spark.newSession(), location)
+
+    def ahead(state: DataFrame, trees, network, encoding: DataFrame) -> DataFrame:
+        parts = {
+            "ARIMA": arima.arima_forecast(state, horizon=FORECAST_HORIZON),
+            "XGBoost": gbt.gbt_forecast(trees, panel.series, TREE_PARAMS, FORECAST_HORIZON),
+            "LSTM": lstm.lstm_forecast(network, encoding, panel.series, FORECAST_HORIZON)}
+        return reduce(DataFrame.union, [
+            rows.select(F.lit(model).alias("model"), "category", "period", "prediction")
+            for model, rows in parts.items()])
+
+    before = ahead(state, trees, network, encoding).withColumnRenamed("prediction", "prediction_before")
+    after = ahead(*loaded)
+    steps = F.explode(F.sequence(F.col("last") + 1, F.col("last") + FORECAST_HORIZON))
+    wanted = panel.series.groupBy("category").agg(F.max("period").alias("last")).select(
+        F.explode(F.array(*map(F.lit, ("ARIMA", "XGBoost", "LSTM")))).alias("model"), "category",
+        "last").select("model", "category", steps.alias("period"))
+    keys = ["model", "category", "period"]
+    return wanted.join(after, keys, "left").join(before, keys, "left").select(
+        *keys, period_label("period").alias("period_label"), "prediction", "prediction_before")
+
+
+def history_with_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed series, then the five-period forecasts of all three models."""
+    history = Panel(spark, data_dir).series_lazy.select(
+        "category", "period", "period_label", "value", F.lit("Historical").alias("kind"))
+    return history.union(model_forecasts(spark, data_dir).select(
+        "category", "period", "period_label", "prediction", F.concat("model", F.lit(" Forecast"))))
+
+
+def price_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA coefficients and expected next change of every weekly price series."""
+    prices = read_table(spark, data_dir, "price_history").filter(
+        F.abs("price") < float("inf")).distinct()
+    return arima.change_models(prices, "series_id", "week", "price").withColumnsRenamed(
+        {"last_order": "last_week", "last_value": "last_price"})
+
+
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error metrics per model and split for ARIMA, the trees, the LSTM and the
     baselines on one shared holdout: the backtest of a full run."""
     panel = Panel(spark, data_dir)
     preds = ev.union_model_results([
-        arima.arima_backtest(panel.series, panel.cutoff, panel.horizon),
+        arima.arima_backtest(panel.series, panel.cutoff, panel.horizon, from_zero=True),
         gbt.gbt_backtest(panel.series, panel.cutoff, TREE_PARAMS, panel.horizon),
         lstm.lstm_backtest(panel.series, panel.cutoff, LSTM_PARAMS, panel.horizon),
         ev.baseline_predictions(panel.series, panel.cutoff, panel.horizon, 3),

@@ -27,11 +27,12 @@ class Panel:
     """Lazily built inputs of the panel jobs over ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, horizon: int = HORIZON,
-                 wide_table: str = WIDE_TABLE):
+                 wide_table: str = WIDE_TABLE, spread: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.horizon = horizon
         self.wide_table = wide_table
+        self.spread = spread
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -45,7 +46,10 @@ class Panel:
 
     @cached_property
     def wide(self) -> DataFrame:
-        return balanced(self.table(self.wide_table))
+        """The wide table; with ``spread``, dealt over all cores first, which
+        helps a small table stored in one piece."""
+        wide = self.table(self.wide_table)
+        return balanced(wide) if self.spread else wide
 
     @cached_property
     def obs(self) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 COMPLETE_MARKER = "_RUN_COMPLETE"
@@ -27,7 +28,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a folder written by ``write_csv`` with the schema of ``like``."""
-    return (spark.read.option("header", "true").option("escape", '"')
+    return (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("nullValue", "").schema(like.schema).csv(path))
 
@@ -70,6 +71,14 @@ def save_run(tables: Mapping[str, DataFrame | Callable[[Mapping[str, DataFrame]]
     return saved
 
 
+def _readable(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def load_run(spark: SparkSession, location: str, names: list[str]) -> dict[str, DataFrame]:
     """Load the tables of a complete save; raise naming any table that is
     missing or incomplete."""
@@ -77,7 +86,9 @@ def load_run(spark: SparkSession, location: str, names: list[str]) -> dict[str,
     try:
         marker = json.loads(spark.read.text(marker_path).first()[0])
     except Exception as exc:
-        raise FileNotFoundError(f"no complete saved run at {location}") from exc
+        missing = [name for name in names if not _readable(spark, os.path.join(location, name))]
+        what = ", ".join(missing) if missing else "only the completion marker"
+        raise FileNotFoundError(f"no complete saved run at {location}; missing: {what}") from exc
     tables = {}
     for name in names:
         if name not in marker:

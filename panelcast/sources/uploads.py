@@ -47,6 +47,7 @@ def _table_rows(fmt: str, content: bytes) -> tuple[list[str], list[list]]:
     """Header and data rows of one file; cells are text, numbers or None."""
     if fmt == "csv":
         text = content.decode("utf-8-sig")
+        csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))  # cells of any length
         rows = list(csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"'))
         rows = [r for r in rows if r]
         if not rows:
@@ -79,7 +80,7 @@ def _split(cell) -> tuple[str | None, float | None]:
         return str(cell), None
     if isinstance(cell, (int, float)):
         number = float(cell)
-        return None, (None if math.isnan(number) or math.isinf(number) else number)
+        return None, (None if math.isnan(number) else number)
     return str(cell), None
 
 

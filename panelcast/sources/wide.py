@@ -48,10 +48,8 @@ def identifier_names(columns: list[str]) -> dict[str, str]:
     present = set(columns)
     mapping, missing = {}, []
     for ours, accepted in IDENTIFIERS.items():
-        if ours in present:
-            mapping[ours] = ours
-            continue
-        hit = next((c for c in accepted if c in present), None)
+        # The input's own names first: a stray column may be called like ours.
+        hit = next((c for c in (*accepted, ours) if c in present), None)
         if hit is None:
             missing.append(" or ".join(accepted))
         else:
@@ -65,7 +63,8 @@ def normalize_columns(wide: DataFrame) -> DataFrame:
     """Rename the identifier columns; already-normal names pass through."""
     mapping = identifier_names(wide.columns)
     renames = {src: ours for ours, src in mapping.items() if src != ours}
-    return wide.withColumnsRenamed(renames) if renames else wide
+    stray = [ours for ours in renames.values() if ours in wide.columns]
+    return wide.drop(*stray).withColumnsRenamed(renames) if renames else wide
 
 
 def read_wide_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -46,7 +46,7 @@ def _first_sheet_path(archive: zipfile.ZipFile) -> str:
     raise ValueError("first sheet not found")
 
 
-def read_first_sheet(content: bytes) -> list[dict[int, str | float]]:
+def read_first_sheet(content: bytes) -> list[dict[int, str | float | bool]]:
     """Rows of the first sheet as ``{column index: text or number}``, in order."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         shared: list[str] = []
@@ -56,7 +56,7 @@ def read_first_sheet(content: bytes) -> list[dict[int, str | float]]:
         sheet = ElementTree.fromstring(archive.read(_first_sheet_path(archive)))
     rows = []
     for row in sheet.iter(f"{_MAIN}row"):
-        cells: dict[int, str | float] = {}
+        cells: dict[int, str | float | bool] = {}
         for position, cell in enumerate(row.iter(f"{_MAIN}c")):
             ref = cell.get("r")
             m = _CELL_REF.match(ref or "")
@@ -70,7 +70,9 @@ def read_first_sheet(content: bytes) -> list[dict[int, str | float]]:
                 continue
             if kind == "s":
                 cells[col] = shared[int(v.text)]
-            elif kind in ("str", "b", "e"):
+            elif kind == "b":
+                cells[col] = v.text == "1"
+            elif kind in ("str", "e"):
                 cells[col] = v.text
             else:
                 cells[col] = float(v.text)

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.numbers import trimmed
+
 # Model names the dashboard can forecast with, as lower-case keys.
 KNOWN_MODELS = ("arima", "xgboost", "lstm")
 
@@ -25,7 +27,7 @@ def classify_requests(requests: DataFrame, first_period: int, last_period: int,
                       models: Sequence[str] = KNOWN_MODELS) -> DataFrame:
     """``request_id, requested_at, model_key, year, category, status,
     steps_ahead`` for each request row."""
-    key = F.lower(F.trim(F.col("model_name")))
+    key = F.lower(trimmed(F.col("model_name")))
     year = F.col("year")
     status: Column = (
         F.when(~key.isin(list(models)) | key.isNull(), F.lit("unknown_model"))

@@ -58,7 +58,7 @@ def test_incomplete_save_fails_naming_table(spark, sf001):
         df = tables[name](saved) if callable(tables[name]) else tables[name]
         counts[name] = storage.write_counted(df, os.path.join(location, name))
         saved[name] = spark.read.parquet(os.path.join(location, name))
-    with pytest.raises(FileNotFoundError, match="no complete saved run"):
+    with pytest.raises(FileNotFoundError, match="missing: predictions"):
         storage.load_run(spark, location, jobs.RUN_TABLES)
     # A marker that lists only the two written tables: the third is named.
     marker = '{"obs": %d, "series": %d}' % (counts["obs"], counts["series"])
