@@ -81,9 +81,10 @@ def log_count_ratios(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
     """Log ratio of each bucket's smoothed share among good and bad texts."""
     shares = []
     for wanted in (True, False):
-        chosen = [row for row, label in zip(rows, good) if label == wanted]
-        counts = 1.0 + np.bincount(np.concatenate(chosen or [np.empty(0, np.int64)]),
-                                   minlength=BUCKETS)
+        counts = np.ones(BUCKETS)
+        for row, label in zip(rows, good):
+            if label == wanted:
+                counts[row] += 1  # a bucket occurs once in a row
         shares.append(np.log(counts / counts.sum()))
     return shares[0] - shares[1]
 
@@ -95,18 +96,22 @@ def fit_hinge(rows: list[np.ndarray], good: np.ndarray, ratios: np.ndarray, cost
     Both classes weigh the same in total, however many texts each has.
     """
     weights = np.zeros(BUCKETS)
-    values = [ratios[row] / np.sqrt(max(len(row), 1)) for row in rows]
-    norms = np.array([value @ value for value in values]) + 1e-12
+
+    def values(row: np.ndarray) -> np.ndarray:
+        return ratios[row] / np.sqrt(max(len(row), 1))
+
+    norms = np.array([np.square(values(row)).sum() for row in rows]) + 1e-12
     signs = np.where(good, 1.0, -1.0)
     limits = cost * len(rows) / 2 / np.where(good, max(good.sum(), 1), max((~good).sum(), 1))
     duals = np.zeros(len(rows))
     order = np.random.default_rng(seed)
     for _ in range(passes):
         for i in order.permutation(len(rows)):
-            gradient = signs[i] * (weights[rows[i]] @ values[i]) - 1
+            value = values(rows[i])
+            gradient = signs[i] * (weights[rows[i]] @ value) - 1
             dual = min(max(duals[i] - gradient / norms[i], 0.0), limits[i])
             if dual != duals[i]:
-                weights[rows[i]] += (dual - duals[i]) * signs[i] * values[i]
+                weights[rows[i]] += (dual - duals[i]) * signs[i] * value
                 duals[i] = dual
     return weights * ratios
 
@@ -152,11 +157,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame,
     rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     found = rows.select("doc_id", "quality", "text").mapInArrow(
         _indicator_rows, "doc_id long, quality int, buckets array<int>").toArrow()
-    found = found.take(pa.compute.sort_indices(found, [("doc_id", "ascending")]))
-    good = found["quality"].to_numpy() == 1
-    flat = found["buckets"].combine_chunks()
-    edges, values = flat.offsets.to_numpy(), flat.values.to_numpy().astype(np.int64)
-    buckets = [values[a:b] for a, b in zip(edges[:-1], edges[1:])]
+    # Views of the Arrow data, in a fixed order: the driver holds it once.
+    buckets = [part.values.to_numpy()[a:b] for part in found["buckets"].chunks
+               for a, b in zip(part.offsets.to_numpy()[:-1], part.offsets.to_numpy()[1:])]
+    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
+    good, buckets = found["quality"].to_numpy()[order] == 1, [buckets[i] for i in order]
     scaled = np.arange(len(buckets)) % 5 == 4
     fitted = [row for row, other in zip(buckets, scaled) if not other]
     weights = fit_hinge(fitted, good[~scaled], log_count_ratios(fitted, good[~scaled]))
