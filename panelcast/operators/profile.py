@@ -66,6 +66,15 @@ def duplicate_wide_keys(wide: DataFrame, entity: str = "entity",
                     F.col("copies"), F.col("versions")))
 
 
+def period_sums(obs: DataFrame) -> DataFrame:
+    """Values summed per entity, category (null included) and period.
+
+    Totals, shares and profiles of these rows equal those of ``obs``, so a job
+    with several of them writes this table once and reads it for each.
+    """
+    return obs.groupBy("entity", "category", "period").agg(F.sum("value").alias("value"))
+
+
 def entity_totals(obs: DataFrame) -> DataFrame:
     """All-time total per entity, null categories included, largest first."""
     return (obs.groupBy("entity").agg(F.sum("value").alias("total"))
@@ -131,8 +140,7 @@ def entity_profile(obs: DataFrame) -> DataFrame:
     peak yearly totals.  Growth is rounded half-up to 2 places and null when
     the start is zero or the ratio is negative.
 
-    Both halves read one (entity, category, period) pre-aggregate, whose
-    exchange Spark reuses, so the input is scanned once.
+    ``obs`` is read twice; give saved ``period_sums`` where it is large.
     """
     base = obs.groupBy("entity", "category", "period").agg(F.sum("value").alias("v"))
     yearly = (base.groupBy("entity", "period").agg(F.sum("v").alias("y"))

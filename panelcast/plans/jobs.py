@@ -18,7 +18,7 @@ from panelcast.operators.prepare import filter_categories as filter_rows, unpivo
 from panelcast.plans import reports as rep, storage as store
 from panelcast.operators.series import cutoff_value
 from panelcast.plans.panel import Panel
-from panelcast.session import materialize
+from panelcast.session import exports_dir, materialize
 from panelcast.sources.tables import balanced
 from panelcast.sources.uploads import parse_uploads
 from panelcast.streaming.requests import triage_stream
@@ -141,7 +141,7 @@ def top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-entity summary with growth rates and yearly peaks."""
-    return prof.entity_profile(Panel(spark, data_dir).obs)
+    return prof.entity_profile(Panel(spark, data_dir).sums)
 
 
 def available_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,7 +498,7 @@ def export_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     by_split = ev.metrics_by_split(preds)
     store.export_tables({"predictions": preds, "metrics_by_split": by_split,
                          "metrics_by_category": ev.metrics_by_category(preds)},
-                        panel.path("evaluation"))
+                        panel.path("evaluation"), manifest=exports_dir(spark))
     return by_split
 
 
@@ -506,12 +506,13 @@ def export_interpretability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes forecast difficulty, series diagnostics and top entities as CSV;
     returns forecast difficulty."""
     panel = Panel(spark, data_dir)
+    panel.series_lazy = ser.category_series(panel.sums)
     difficulty = _difficulty(panel)
     store.export_tables({
         "forecast_difficulty": difficulty,
         "series_diagnostics": diag.series_diagnostics(panel.series),
-        "top_entities": prof.top_entities(prof.entity_category_share(panel.obs), 5),
-    }, panel.path("interpretability"))
+        "top_entities": prof.top_entities(prof.entity_category_share(panel.sums), 5),
+    }, panel.path("interpretability"), manifest=exports_dir(spark))
     return difficulty
 
 
@@ -558,10 +559,11 @@ def context_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run's metrics, diagnostics, top entities and outside forecasts as
     rounded JSON records, with one sentence per entity profile."""
     panel = Panel(spark, data_dir)
+    panel.series_lazy = ser.category_series(panel.sums)
     preds = _predictions(panel)
     return rep.context_records({
         "metrics_by_split": ev.metrics_by_split(preds),
         "series_diagnostics": diag.series_diagnostics(panel.series, order=False),
-        "top_entities": prof.top_entities(prof.entity_category_share(panel.obs), 5),
+        "top_entities": prof.top_entities(prof.entity_category_share(panel.sums), 5),
         "forecast": _hosted_forecasts(panel).withColumn("model", F.lit(HOSTED_MODEL)),
-    }, prof.entity_profile(panel.obs))
+    }, prof.entity_profile(panel.sums))

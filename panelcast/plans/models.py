@@ -20,6 +20,7 @@ from panelcast.operators import tuning
 from panelcast.plans.jobs import BASELINE_MODELS, CV_H, CV_N
 from panelcast.plans.panel import Panel
 from panelcast.plans.reports import point_prediction, resolve_model
+from panelcast.session import materialize
 from panelcast.sources.tables import read_table
 
 FORECAST_HORIZON = 5
@@ -124,7 +125,8 @@ def entity_arima_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.operators.profile import entity_category_period_totals
 
     panel = Panel(spark, data_dir)
-    series = entity_category_period_totals(panel.canonical_obs)
+    series = materialize(entity_category_period_totals(panel.canonical_obs),
+                         panel.path("entity_series"))
     preds = arima.arima_backtest(series, panel.cutoff, panel.horizon,
                                  keys=["entity", "category"], value="total")
     return ev.metrics_by(preds.filter(F.col("split") == "test"), ["entity", "category"])

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.prepare import canonicalize_entities, load_observations
+from panelcast.operators.profile import period_sums
 from panelcast.operators.series import category_series
-from panelcast.session import new_run_dir
+from panelcast.session import materialize, new_run_dir
 from panelcast.sources.tables import balanced, read_table
 from panelcast.sources.wide import normalize_columns
 
@@ -55,6 +56,11 @@ class Panel:
     def obs(self) -> DataFrame:
         return load_observations(self.wide)
 
+    @cached_property
+    def sums(self) -> DataFrame:
+        """Values per entity, category and period, written once and read back."""
+        return materialize(period_sums(self.obs), self.path("sums"))
+
     @cached_property
     def canonical_obs(self) -> DataFrame:
         """Observations with canonical entity names.  The aliases are applied

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,15 +34,32 @@ def read_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
             .option("nullValue", "").schema(like.schema).csv(path))
 
 
-def export_tables(tables: Mapping[str, DataFrame], folder: str, mode: str = "errorifexists") -> dict:
-    """Write each table as ``<folder>/<name>`` CSV; returns the paths by name."""
+def export_tables(tables: Mapping[str, DataFrame], folder: str, mode: str = "errorifexists",
+                  manifest: str | None = None) -> dict[str, str]:
+    """Write each table as ``<folder>/<name>`` CSV; returns the paths by name.
+
+    With ``manifest``, a folder that lists exports, the new ones replace
+    earlier ones of the same names for readers that ask ``latest_exports``.
+    """
     paths = {}
     for name, df in tables.items():
         paths[name] = os.path.join(folder, name)
         write_csv(df, paths[name], mode)
+    if manifest and tables:
+        spark = next(iter(tables.values())).sparkSession
+        listed = spark.createDataFrame(list(paths.items()), "name string, path string")
+        listed.withColumn("written_at", F.current_timestamp()).coalesce(1).write.parquet(
+            os.path.join(manifest, uuid.uuid4().hex))
     return paths
 
 
+def latest_exports(spark: SparkSession, manifest: str) -> dict[str, str]:
+    """Path of the last written export of each name."""
+    listed = spark.read.option("recursiveFileLookup", "true").parquet(manifest)
+    return {row.name: row.path for row in listed.groupBy("name").agg(
+        F.max_by("path", "written_at").alias("path")).collect()}
+
+
 def write_counted(df: DataFrame, path: str) -> int:
     """Write ``df`` as Parquet at a new ``path``; returns the rows written,
     counted by the write job itself."""

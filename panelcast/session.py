@@ -66,6 +66,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def exports_dir(spark: SparkSession) -> str:
+    """The folder, the same for every session, that lists written exports."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return os.path.join(base, "exports")
+
+
 def materialize(df, path: str):
     """Write ``df`` as Parquet at a new ``path`` and read it back.
 
