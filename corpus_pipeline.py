@@ -34,23 +34,44 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept.select(docs.columns)
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Give each row a number of its own, ``row``, since ids can be null or repeated.
+
+    The numbers are written with the rows, so every reader sees the same ones.
+    """
+    return materialize(docs.withColumn("row", F.monotonically_increasing_id()),
+                       new_run_dir(spark, "numbered-rows"))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep one row of each near-duplicate group, the one with the smallest id."""
+    rows = number_rows(spark, docs)
+    groups = simhash.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id")
+    # A null id comes after all others.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(
+        F.min(place)["row"].alias("row"))
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that sources reach their target weights."""
-    draws = mixing.shuffled_draws(mixing.mix_documents(docs)).select("doc_id", "copy")
-    return docs.join(draws, "doc_id").sortWithinPartitions(
-        F.xxhash64("copy", "doc_id")).select(docs.columns)
+    """Repeat or leave out whole documents so that sources reach their target weights.
+
+    The mix has a column ``shard`` and is ordered by it; each shard is in
+    random order.
+    """
+    rows = number_rows(spark, docs)
+    draws = mixing.mix_documents(rows, key="row").select("row", F.explode("draws").alias("draw"))
+    mix = rows.join(draws.select("row", "draw.copy", "draw.shard"), "row")
+    order = ["shard", F.xxhash64("copy", "doc_id", "row"), "row"]
+    return mix.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns, "shard")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids and decoded text of every document of the mix."""
+    """Shard, token ids and decoded text of every document of the mix."""
     return sentencepiece_bpe.encode_documents(
-        docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+        docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), carry=["shard"])
 
 
 STAGES = [

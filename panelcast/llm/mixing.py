@@ -148,7 +148,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
 
 def mix_documents(documents: DataFrame, weights: Sequence[float] = (1, 2, 3),
                   max_repeats: int = 3, levels: int = 4, blocks: int = 4096,
-                  seed: int = 17) -> DataFrame:
+                  seed: int = 17, key: str | None = None) -> DataFrame:
     """Draw a mix as large as ``documents`` with sources at their target weights.
 
     Returns one row per document: ``doc_id``, ``source``, ``size`` (words),
@@ -162,11 +162,16 @@ def mix_documents(documents: DataFrame, weights: Sequence[float] = (1, 2, 3),
     gives an empty result, and columns other than ``doc_id``, ``source`` and
     ``text`` are ignored.  Equal input, settings and ``seed`` give equal
     draws.
+
+    ``key`` names a column that tells all rows apart; it is returned too.  Rows
+    without an id then have places of their own in the random order.
     """
     spark = documents.sparkSession
+    own = [key] if key else []
+    unnamed = [F.when(F.col("doc_id").isNull(), F.col(name)) for name in own]
     sizes = documents.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-        .alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("place"))
+        .alias("size"), F.xxhash64(F.lit(seed), "doc_id", *unnamed).alias("place"), *own)
     sizes = materialize(sizes, new_run_dir(spark, "mix-sizes"))
     sources = materialize(source_targets(sizes, weights, max_repeats),
                           new_run_dir(spark, "mix-sources"))
@@ -186,8 +191,8 @@ def mix_documents(documents: DataFrame, weights: Sequence[float] = (1, 2, 3),
         Window.unboundedPreceding, -1)
     sums = sums.select("source_no", "bucket", F.coalesce(
         F.sum("bucket_words").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("source_no", "bucket").orderBy("place", "doc_id", "size").rowsBetween(
-        Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source_no", "bucket").orderBy(
+        "place", "doc_id", "size", *own).rowsBetween(Window.unboundedPreceding, 0)
     placed = placed.withColumn("upto", F.sum("size").over(inside)).join(sums, ["source_no", "bucket"])
     begin = F.col("before") + F.col("upto") - F.col("size")
 
@@ -198,7 +203,7 @@ def mix_documents(documents: DataFrame, weights: Sequence[float] = (1, 2, 3),
         return F.struct(copy.alias("copy"), shard.alias("shard"), words.alias("words"))
 
     draws = F.transform(F.array(*(F.lit(c) for c in range(max_repeats))), draw)
-    return placed.select("doc_id", "source", "size", "source_size", "target",
+    return placed.select(*own, "doc_id", "source", "size", "source_size", "target",
                          F.filter(draws, lambda d: d["words"] > 0).alias("draws"))
 
 
