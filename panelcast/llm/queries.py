@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from panelcast.llm import (
-    html_text, imatch, language_model, line_dedup, mixing, neighbours, passages, quality,
-    sentencepiece_bpe, simhash)
+    html_text, imatch, importance, language_model, line_dedup, mixing, neighbours, passages, quality,
+    secret_scan, sentencepiece_bpe, simhash, vector_codes)
 
 #: Documents below this score are taken for bad ones.
 GOOD_SCORE = 0.3
@@ -90,3 +90,31 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one by id."""
     return neighbours.nearest_vectors(
         _table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    documents = _table(spark, data_dir, "documents")
+    model = secret_scan.fit_secret_model(documents, secret_scan.random_strings(spark))
+    found = secret_scan.find_secrets(documents, model)
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in secret_scan.KNOWN]
+    known = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn for their likeness to the benchmark texts, and the weights of all."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An eight-byte code for every vector, with its error."""
+    return vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"))
