@@ -1,36 +1,38 @@
 """One global LSTM regressor over all series, trained on Spark.
 
 Windows hold the previous ``n`` values (scaled by one mean and deviation
-over all training cells) and the series' category index; every step's input
-is the scaled value plus the category's one-hot row.  Training is full-batch
-Adam: each epoch broadcasts the weights, every partition returns the
-gradient of its rows' summed squared error with ``mapInPandas``, and
-``Summarizer.sum`` adds the partition vectors with partial aggregation, so
-only the weight-sized gradient reaches the driver.  Dropout masks come from
-the seed, the epoch and a hash of each row's key, so a partitioning change
-does not change training.
+over all training cells) and the series' category index.  Training is
+full-batch Adam, all settings and folds of a tuning run in one Spark job; where
+a model's windows are dealt over several tasks, these add up their gradients
+after every epoch.  Dropout masks come from the seed, the epoch and a hash of
+each row's key, so a partitioning change does not change training.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import itertools
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.labels import period_label
+from panelcast.functions.metrics import rmse_aggregate
 from panelcast.models import lstm_kernel as K
-from panelcast.operators.tuning import standardize_sequences
+from panelcast.models.training import add_over_tasks, gives_result, rows_by_model, train_models, uses
+from panelcast.operators.tuning import Fold, standardize_sequences
 from panelcast.operators.windows import encode_categories, sequence_windows
-from panelcast.session import ship_package, task_slots
+from panelcast.session import materialize, new_run_dir, ship_package
 
 MODEL = "LSTM"
 SEED = 42
+#: Windows whose activations are in memory at a time.
+_BLOCK_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -67,93 +69,148 @@ def fit_scaler(windows: DataFrame, before: int) -> Scaler:
     return Scaler(row.input_mean, row.input_std, row.target_mean, row.target_std)
 
 
-def _scaled(windows: DataFrame, s: Scaler) -> DataFrame:
-    return windows.select(
-        "category", "period",
-        F.transform("history", lambda v: (v - F.lit(s.input_mean)) / F.lit(s.input_std)).alias("x"),
-        ((F.col("target") - F.lit(s.target_mean)) / F.lit(s.target_std)).alias("y"),
-        F.coalesce(F.col("category_index"), F.lit(-1)).alias("cat"),
+@dataclass(frozen=True)
+class Task:
+    """A model's part in a job: the windows of its length in a range of periods."""
+
+    params: LstmParams
+    scaler: Scaler
+    first: int | None = None
+    before: int | None = None
+
+
+def _windows_by_task(windows: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """One row per window and task that uses it, numbered as ``model``."""
+    length = F.size("history")
+    rows = windows.select(
+        "category", "period", "history", F.col("target").cast("double").alias("target"),
+        F.coalesce(F.col("category_index"), F.lit(-1)).cast("long").alias("cat"),
         F.xxhash64("category", "period").alias("row_key"))
+    return rows_by_model(rows, [
+        uses(length, task.params.sequence_length, task.first, task.before) for task in tasks])
 
 
-def _inputs(x_lists, cats, width: int) -> np.ndarray:
-    x = np.asarray(list(x_lists), dtype=np.float64)
-    rows, steps = x.shape
-    out = np.zeros((rows, steps, 1 + width))
-    out[:, :, 0] = x
-    cats = np.asarray(cats, dtype=np.int64)
-    known = cats >= 0
-    out[np.nonzero(known)[0], :, 1 + cats[known]] = 1.0
-    return out
+def _inputs(history: np.ndarray, scaler: Scaler) -> np.ndarray:
+    return ((history - scaler.input_mean) / scaler.input_std)[:, :, None]
 
 
-def _gradient_fn(weights, width: int, params: LstmParams, epoch: int):
-    d, h = 1 + width, params.hidden_size
+def _histories(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    column = rows["history"]
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
-    def run(batches):
-        p = K.unflatten(weights.value, d, h)
-        total = np.zeros(weights.value.shape[0])
-        loss = 0.0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = _inputs(pdf["x"], pdf["cat"], width)
-            mask = (K.dropout_mask(pdf["row_key"].to_numpy(), epoch, SEED, params.dropout)
-                    if params.dropout > 0 else None)
-            g, l2 = K.sse_gradient(p, x, pdf["y"].to_numpy(dtype=np.float64), mask)
-            total += g
-            loss += l2
-        yield pd.DataFrame({"g": [total.tolist()], "loss": [loss]})
+
+@dataclass
+class _Rows:
+    """The scaled windows of one model within a task."""
+
+    x: np.ndarray
+    y: np.ndarray
+    category: np.ndarray
+    keys: np.ndarray
+
+
+def _rows_by_task(batches: Iterator[pa.RecordBatch], tasks: Sequence[Task]) -> dict[int, _Rows]:
+    held = [batch for batch in batches if batch.num_rows]
+    if not held:
+        return {}
+    # Sorted, so that sums do not depend on the order in which rows arrive.
+    table = pa.Table.from_batches(held).sort_by([("model", "ascending"), ("row_key", "ascending")])
+    numbers, found = table["model"].to_numpy(), {}
+    for number in np.unique(numbers).tolist():
+        first, end = np.searchsorted(numbers, [number, number + 1])
+        rows, scaler = table.slice(first, end - first), tasks[number].scaler
+        found[number] = _Rows(
+            _inputs(_histories(rows), scaler),
+            (rows["target"].to_numpy() - scaler.target_mean) / scaler.target_std,
+            rows["cat"].to_numpy(), rows["row_key"].to_numpy())
+    return found
+
+
+def _gradient(weights: np.ndarray, width: int, params: LstmParams, rows: _Rows | None,
+              epoch: int) -> np.ndarray:
+    """Summed gradient, then the summed squared error and the number of rows."""
+    total = np.zeros(weights.size + 2)
+    total[-1] = count = len(rows.y) if rows else 0
+    p = K.unflatten(weights, 1 + width, params.hidden_size)
+    for first in range(0, count, _BLOCK_ROWS):
+        part = slice(first, first + _BLOCK_ROWS)
+        mask = K.dropout_mask(rows.keys[part], epoch, SEED, params.dropout) if params.dropout > 0 else None
+        gradient, loss = K.sse_gradient(p, rows.x[part], rows.y[part], mask, rows.category[part])
+        total[:-2] += gradient
+        total[-2] += loss
+    return total
+
+
+def _train_fn(tasks: Sequence[Task], width: int, shared: bool) -> Callable:
+    """Train the models whose rows are here or, if ``shared``, all models with all tasks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _rows_by_task(batches, tasks)
+        for number in range(len(tasks)) if shared else rows:
+            params = tasks[number].params
+            weights = K.flatten(K.init_params(1 + width, params.hidden_size, SEED))
+            optimizer, losses = K.Adam(weights.size, params.learning_rate), []
+            for epoch in range(params.epochs):
+                total = _gradient(weights, width, params, rows.get(number), epoch)
+                total = add_over_tasks(total) if shared else total
+                weights = optimizer.step(weights, total[:-2] / total[-1])
+                losses.append(total[-2] / total[-1])
+            if gives_result(shared):
+                yield pa.RecordBatch.from_pydict(
+                    {"model": pa.array([number], pa.int32()), "weights": [weights], "losses": [losses]})
     return run
 
 
-def lstm_train(windows: DataFrame, width: int, params: LstmParams, scaler: Scaler) -> LstmModel:
-    """Train on ``windows`` (already restricted to training rows)."""
-    spark = windows.sparkSession
-    ship_package(spark)
-    data = _scaled(windows, scaler).repartition(task_slots(spark)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    rows = data.count()
-    if rows == 0:
-        data.unpersist()
-        raise ValueError("no training windows")
-    d, h = 1 + width, params.hidden_size
-    w = K.flatten(K.init_params(d, h, SEED))
-    opt = K.Adam(w.size, params.learning_rate)
-    losses = []
-    for epoch in range(params.epochs):
-        bc = spark.sparkContext.broadcast(w)
-        parts = data.mapInPandas(_gradient_fn(bc, width, params, epoch), "g array<double>, loss double")
-        total = parts.select(array_to_vector("g").alias("g"), "loss").agg(
-            Summarizer.sum(F.col("g")).alias("g"), F.sum("loss").alias("loss")).first()
-        w = opt.step(w, total["g"].toArray() / rows)
-        losses.append(total["loss"] / rows)
-        bc.unpersist()
-    data.unpersist()
-    return LstmModel(params, width, w, scaler, losses)
-
-
-def _score_fn(weights, model: LstmModel):
-    d, h, s = 1 + model.width, model.params.hidden_size, model.scaler
+def lstm_train_all(windows: DataFrame, width: int, tasks: Sequence[Task]) -> list[LstmModel]:
+    """Train a model for every task, all in one Spark job.
 
-    def run(batches):
-        p = K.unflatten(weights.value, d, h)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            pred, _ = K.forward(p, _inputs(pdf["x"], pdf["cat"], model.width))
-            yield pd.DataFrame({"category": pdf["category"], "period": pdf["period"],
-                                "prediction": pred * s.target_std + s.target_mean})
+    ``windows`` may mix sequence lengths; ``width`` is the number of categories.
+    Raises if a model has no windows.
+    """
+    found = train_models(_windows_by_task(windows, tasks), len(tasks), partial(_train_fn, tasks, width),
+                         "model int, weights array<double>, losses array<double>")
+    return [LstmModel(task.params, width, np.asarray(row.weights), task.scaler, list(row.losses))
+            for task, row in zip(tasks, found)]
+
+
+def lstm_train(windows: DataFrame, width: int, params: LstmParams, scaler: Scaler) -> LstmModel:
+    """Train one model on ``windows`` (already restricted to training rows)."""
+    return lstm_train_all(windows, width, [Task(params, scaler)])[0]
+
+
+def _predict(model: LstmModel, history: np.ndarray, category: np.ndarray) -> np.ndarray:
+    """Unscaled predictions for unscaled histories, a block of rows at a time."""
+    p = K.unflatten(model.weights, 1 + model.width, model.params.hidden_size)
+    x = _inputs(history, model.scaler)
+    parts = [K.forward(p, x[i:i + _BLOCK_ROWS], category=category[i:i + _BLOCK_ROWS])[0]
+             for i in range(0, len(x), _BLOCK_ROWS)]
+    return np.concatenate(parts) * model.scaler.target_std + model.scaler.target_mean
+
+
+def _score_fn(models: Sequence[LstmModel]) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch["model"].to_numpy()
+            for number in np.unique(numbers).tolist():
+                rows = batch.filter(pa.array(numbers == number))
+                predicted = _predict(models[number], _histories(rows), rows["cat"].to_numpy())
+                yield pa.RecordBatch.from_arrays(
+                    [rows["model"], rows["category"], rows["period"], rows["target"], pa.array(predicted)],
+                    ["model", "category", "period", "actual", "prediction"])
     return run
 
 
+def lstm_score_all(models: Sequence[LstmModel], windows: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """Predictions for the windows of every task; ``model`` is the number of its model."""
+    ship_package(windows.sparkSession)
+    return _windows_by_task(windows, tasks).mapInArrow(
+        _score_fn(models), "model int, category string, period int, actual double, prediction double")
+
+
 def lstm_score(model: LstmModel, windows: DataFrame) -> DataFrame:
     """``category, period, prediction`` for each window, unscaled."""
-    spark = windows.sparkSession
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(model.weights)
-    return _scaled(windows, model.scaler).mapInPandas(
-        _score_fn(bc, model), "category string, period int, prediction double")
+    return lstm_score_all([model], windows, [Task(model.params, model.scaler)]).select(
+        "category", "period", "prediction")
 
 
 def lstm_backtest(series: DataFrame, cutoff: int, params: LstmParams, horizon: int = 5) -> DataFrame:
@@ -165,10 +222,9 @@ def lstm_backtest(series: DataFrame, cutoff: int, params: LstmParams, horizon: i
     windows = windows.filter(F.col("period") < cutoff + horizon)
     scaler = fit_scaler(windows, cutoff)
     model = lstm_train(windows.filter(F.col("period") < cutoff), width, params, scaler)
-    scored = lstm_score(model, windows)
-    actual = series.select("category", "period", "period_label", F.col("value").alias("actual"))
-    return scored.join(actual, ["category", "period"], "inner").select(
-        F.lit(MODEL).alias("model"), "category", "period", "period_label", "actual", "prediction",
+    return lstm_score_all([model], windows, [Task(params, scaler)]).select(
+        F.lit(MODEL).alias("model"), "category", "period", period_label("period").alias("period_label"),
+        "actual", "prediction",
         F.when(F.col("period") < cutoff, F.lit("train")).otherwise(F.lit("test")).alias("split"))
 
 
@@ -185,11 +241,8 @@ def lstm_fit(series: DataFrame, params: LstmParams, last_train_period: int | Non
     return lstm_train(windows, width, params, scaler), encoding
 
 
-def _forecast_fn(weights, model: LstmModel, horizon: int):
-    d, h, s = 1 + model.width, model.params.hidden_size, model.scaler
-
+def _forecast_fn(model: LstmModel, horizon: int):
     def run(batches):
-        p = K.unflatten(weights.value, d, h)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
@@ -197,9 +250,7 @@ def _forecast_fn(weights, model: LstmModel, horizon: int):
             cats = pdf["cat"].to_numpy()
             out = []
             for step in range(1, horizon + 1):
-                x = _inputs((tails - s.input_mean) / s.input_std, cats, model.width)
-                pred, _ = K.forward(p, x)
-                value = pred * s.target_std + s.target_mean
+                value = _predict(model, tails, cats)
                 out.append(pd.DataFrame({"category": pdf["category"],
                                          "period": pdf["last_period"] + step,
                                          "step": step, "prediction": value}))
@@ -226,8 +277,7 @@ def lstm_forecast(model: LstmModel, encoding: DataFrame, series: DataFrame,
         F.size("tail") == n)
     tails = tails.join(encoding.select("category", F.col("category_index").alias("cat")),
                        "category", "left").fillna({"cat": -1})
-    bc = spark.sparkContext.broadcast(model.weights)
-    out = tails.mapInPandas(_forecast_fn(bc, model, horizon),
+    out = tails.mapInPandas(_forecast_fn(model, horizon),
                             "category string, period int, step int, prediction double")
     return out.select("category", "period", period_label("period").alias("period_label"),
                       "step", "prediction")
@@ -235,121 +285,48 @@ def lstm_forecast(model: LstmModel, encoding: DataFrame, series: DataFrame,
 
 def lstm_grid(**choices) -> list[LstmParams]:
     """All combinations of the given settings, the last name varying fastest."""
-    import itertools
-
     names = list(choices)
     return [LstmParams(**dict(zip(names, combo)))
             for combo in itertools.product(*[choices[n] for n in names])]
 
 
-def _joint_gradient_fn(weights, jobs: list[dict], width: int):
-    def run(batches):
-        ws = weights.value
-        totals = {j["id"]: np.zeros(ws[j["id"]].shape[0]) for j in jobs}
-        losses = {j["id"]: 0.0 for j in jobs}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            for j in jobs:
-                rows = pdf[(pdf["n"] == j["n"]) & (pdf["period"] < j["fold_cutoff"])]
-                if len(rows) == 0:
-                    continue
-                s = j["scaler"]
-                x = _inputs([(np.asarray(v) - s.input_mean) / s.input_std for v in rows["history"]],
-                            rows["cat"], width)
-                y = (rows["target"].to_numpy(dtype=np.float64) - s.target_mean) / s.target_std
-                p = K.unflatten(ws[j["id"]], 1 + width, j["hidden"])
-                mask = (K.dropout_mask(rows["row_key"].to_numpy(), j["epoch"], SEED, j["dropout"])
-                        if j["dropout"] > 0 else None)
-                g, l2 = K.sse_gradient(p, x, y, mask)
-                totals[j["id"]] += g
-                losses[j["id"]] += l2
-        yield pd.DataFrame({"id": list(totals), "g": [t.tolist() for t in totals.values()],
-                            "loss": list(losses.values())})
-    return run
-
-
-def _joint_score_fn(weights, jobs: list[dict], width: int, h: int):
-    def run(batches):
-        ws = weights.value
-        for pdf in batches:
-            out = []
-            for j in jobs:
-                lo, hi = j["fold_cutoff"], j["fold_cutoff"] + h
-                rows = pdf[(pdf["n"] == j["n"]) & (pdf["period"] >= lo) & (pdf["period"] < hi)]
-                if len(rows) == 0:
-                    continue
-                s = j["scaler"]
-                x = _inputs([(np.asarray(v) - s.input_mean) / s.input_std for v in rows["history"]],
-                            rows["cat"], width)
-                pred, _ = K.forward(K.unflatten(ws[j["id"]], 1 + width, j["hidden"]), x)
-                out.append(pd.DataFrame({"id": j["id"], "actual": rows["target"].to_numpy(),
-                                         "prediction": pred * s.target_std + s.target_mean}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-    return run
+def _fold_scalers(windows: DataFrame, lengths: Sequence[int], folds: Sequence[Fold]) -> dict[tuple, Scaler]:
+    """Scaling constants of each sequence length and fold, from one job."""
+    parts = [standardize_sequences(windows.filter(F.size("history") == n), fold.fold_cutoff).select(
+        F.lit(n).alias("n"), F.lit(fold.fold).alias("fold"), "*") for n in lengths for fold in folds]
+    return {(r.n, r.fold): Scaler(r.input_mean, r.input_std, r.target_mean, r.target_std)
+            for r in reduce(DataFrame.union, parts).collect() if r.input_mean is not None}
 
 
-def lstm_cv_scores(series: DataFrame, grid: list[LstmParams], folds, h: int = 3) -> DataFrame:
-    """Validation RMSE of every setting in every fold, all trained together.
+def lstm_cv_scores(series: DataFrame, grid: Sequence[LstmParams], folds: Sequence[Fold],
+                   h: int = 3) -> DataFrame:
+    """Validation RMSE of every setting in every fold, all trained in one job.
 
-    Each epoch is one Spark job for the whole grid: the weights of every
-    (setting, fold) pair are broadcast together and each partition returns
-    one gradient per pair.  Each fold is scaled on its own training windows.
+    Each fold is scaled on its own training windows.  A fold whose periods leave
+    a setting without training or validation windows has no row for it.
     """
-    from panelcast.functions.metrics import rmse_aggregate
-
     if not folds:
         raise ValueError("no usable cross-validation fold")
     spark = series.sparkSession
-    ship_package(spark)
-    epochs = {p.epochs for p in grid}
-    if len(epochs) != 1:
-        raise ValueError("settings trained together must share the epoch count")
     encoding = encode_categories(series)
-    width = encoding.count()
-    lengths = sorted({p.sequence_length for p in grid})
-    windows = {n: sequence_windows(series, n, encoding=encoding) for n in lengths}
-    data = None
-    for n, w in windows.items():
-        part = w.select("category", "period", "history", "target",
-                        F.coalesce("category_index", F.lit(-1)).alias("cat"),
-                        F.xxhash64("category", "period").alias("row_key"), F.lit(n).alias("n"))
-        data = part if data is None else data.unionByName(part)
-    data = data.repartition(task_slots(spark)).persist(StorageLevel.MEMORY_AND_DISK)
-    jobs = []
-    for cid, params in enumerate(grid, start=1):
-        for f in folds:
-            scaler = fit_scaler(windows[params.sequence_length], f.fold_cutoff)
-            jobs.append({"id": len(jobs), "candidate_id": cid, "fold": f.fold,
-                         "fold_cutoff": f.fold_cutoff, "n": params.sequence_length,
-                         "hidden": params.hidden_size, "dropout": params.dropout,
-                         "scaler": scaler, "params": params})
-    counts = data.agg(*[F.count_if((F.col("n") == j["n"]) & (F.col("period") < j["fold_cutoff"]))
-                        .alias(f"c{j['id']}") for j in jobs]).first()
-    rows = {j["id"]: counts[f"c{j['id']}"] for j in jobs}
-    weights = {j["id"]: K.flatten(K.init_params(1 + width, j["hidden"], SEED)) for j in jobs}
-    optim = {j["id"]: K.Adam(weights[j["id"]].size, j["params"].learning_rate) for j in jobs}
-    for epoch in range(epochs.pop()):
-        bc = spark.sparkContext.broadcast(weights)
-        step_jobs = [{**{k: v for k, v in j.items() if k != "params"}, "epoch": epoch} for j in jobs]
-        parts = data.mapInPandas(_joint_gradient_fn(bc, step_jobs, width),
-                                 "id int, g array<double>, loss double")
-        sums = (parts.select("id", array_to_vector("g").alias("g"))
-                .groupBy("id").agg(Summarizer.sum(F.col("g")).alias("g")).collect())
-        for r in sums:
-            if rows[r.id]:
-                weights[r.id] = optim[r.id].step(weights[r.id], r.g.toArray() / rows[r.id])
-        bc.unpersist()
-    bc = spark.sparkContext.broadcast(weights)
-    score_jobs = [{k: v for k, v in j.items() if k != "params"} for j in jobs]
-    scored = data.mapInPandas(_joint_score_fn(bc, score_jobs, width, h),
-                              "id int, actual double, prediction double")
-    rmse = {r.id: r.rmse for r in scored.groupBy("id").agg(rmse_aggregate()).collect()}
-    data.unpersist()
-    out = [(j["candidate_id"], j["fold"], j["fold_cutoff"], rmse.get(j["id"]),
-            j["params"].sequence_length, j["params"].hidden_size, j["params"].learning_rate,
-            j["params"].dropout, j["params"].epochs) for j in jobs if j["id"] in rmse]
-    return spark.createDataFrame(out, "candidate_id int, fold int, fold_cutoff int, rmse double, "
-                                      "sequence_length int, hidden_size int, learning_rate double, "
-                                      "dropout double, epochs int")
+    lengths = sorted({params.sequence_length for params in grid})
+    windows = reduce(DataFrame.union, [sequence_windows(series, n, encoding=encoding) for n in lengths])
+    windows = materialize(windows, new_run_dir(spark, "windows"))
+    scalers = _fold_scalers(windows, lengths, folds)
+    pairs = [(candidate, params, fold) for candidate, params in enumerate(grid, start=1)
+             for fold in folds if (params.sequence_length, fold.fold) in scalers]
+    scaled = [(params, scalers[params.sequence_length, fold.fold], fold.fold_cutoff)
+              for _, params, fold in pairs]
+    if not pairs:
+        raise ValueError("no cross-validation fold has training windows")
+    models = lstm_train_all(windows, encoding.count(),
+                            [Task(params, scaler, before=cutoff) for params, scaler, cutoff in scaled])
+    scored = lstm_score_all(models, windows, [
+        Task(params, scaler, cutoff, cutoff + h) for params, scaler, cutoff in scaled])
+    settings = spark.createDataFrame(
+        [(number, candidate, fold.fold, fold.fold_cutoff, *asdict(params).values())
+         for number, (candidate, params, fold) in enumerate(pairs)],
+        "model int, candidate_id int, fold int, fold_cutoff int, sequence_length int, hidden_size int, "
+        "learning_rate double, dropout double, epochs int")
+    names = ["candidate_id", "fold", "fold_cutoff", "rmse", *asdict(grid[0])]
+    return settings.join(scored.groupBy("model").agg(rmse_aggregate()), "model").select(*names)

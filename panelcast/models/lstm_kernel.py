@@ -49,7 +49,7 @@ def _sigmoid(x):
     return 1.0 / (1.0 + np.exp(-x))
 
 
-def _mix64(x: np.ndarray) -> np.ndarray:
+def mix64(x: np.ndarray) -> np.ndarray:
     """The splitmix64 finaliser, elementwise on uint64."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -62,24 +62,37 @@ def dropout_mask(row_keys: np.ndarray, epoch: int, seed: int, p: float) -> np.nd
     if p <= 0:
         return np.ones((row_keys.shape[0], HEAD))
     with np.errstate(over="ignore"):
-        base = row_keys.astype(np.uint64) ^ _mix64(np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15)
+        base = row_keys.astype(np.uint64) ^ mix64(np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15)
                                                    + np.uint64(epoch))
         units = np.arange(HEAD, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
-        bits = _mix64(base[:, None] ^ units[None, :])
+        bits = mix64(base[:, None] ^ units[None, :])
     u = (bits >> np.uint64(11)).astype(np.float64) / float(1 << 53)
     return (u >= p) / (1.0 - p)
 
 
-def forward(p: dict[str, np.ndarray], x: np.ndarray, mask: np.ndarray | None = None):
-    """Predictions for windows ``x`` (rows x steps x inputs) and the cache."""
-    rows, steps, _ = x.shape
+def _category_rows(p: dict[str, np.ndarray], inputs: int, category: np.ndarray) -> np.ndarray:
+    """What each row's category adds to the gates: its own row of ``Wx``."""
+    own = p["Wx"][inputs + category]
+    own[category < 0] = 0.0  # a category without an input
+    return own
+
+
+def forward(p: dict[str, np.ndarray], x: np.ndarray, mask: np.ndarray | None = None,
+            category: np.ndarray | None = None):
+    """Predictions for windows ``x`` (rows x steps x inputs) and the cache.
+
+    With ``category``, an index per row or -1, the rows of ``Wx`` after those of
+    the inputs belong to the categories, as if each had an indicator input.
+    """
+    rows, steps, inputs = x.shape
     hidden = p["Wh"].shape[0]
     h = np.zeros((rows, hidden))
     c = np.zeros((rows, hidden))
+    own = p["b"] if category is None else p["b"] + _category_rows(p, inputs, category)
     cache = []
     for t in range(steps):
         xt = x[:, t, :]
-        z = xt @ p["Wx"] + h @ p["Wh"] + p["b"]
+        z = xt @ p["Wx"][:inputs] + h @ p["Wh"] + own
         i = _sigmoid(z[:, :hidden])
         f = _sigmoid(z[:, hidden:2 * hidden])
         g = np.tanh(z[:, 2 * hidden:3 * hidden])
@@ -92,13 +105,12 @@ def forward(p: dict[str, np.ndarray], x: np.ndarray, mask: np.ndarray | None = N
     a1 = np.maximum(z1, 0.0)
     d1 = a1 * mask if mask is not None else a1
     y = (d1 @ p["W2"] + p["b2"])[:, 0]
-    return y, (cache, h, z1, d1, mask)
+    return y, (cache, h, z1, d1, mask, category)
 
 
 def backward(p: dict[str, np.ndarray], dy: np.ndarray, state) -> dict[str, np.ndarray]:
     """Gradients given ``dy``, the derivative of the loss by each prediction."""
-    cache, h_last, z1, d1, mask = state
-    hidden = p["Wh"].shape[0]
+    cache, h_last, z1, d1, mask, category = state
     g = {k: np.zeros_like(v) for k, v in p.items()}
     dy = dy[:, None]
     g["W2"] = d1.T @ dy
@@ -111,22 +123,30 @@ def backward(p: dict[str, np.ndarray], dy: np.ndarray, state) -> dict[str, np.nd
     g["b1"] = dz1.sum(axis=0)
     dh = dz1 @ p["W1"].T
     dc = np.zeros_like(dh)
+    dz_all = np.zeros((len(dy), p["b"].size))
+    inputs = cache[0][0].shape[1]
     for xt, h_prev, c_prev, i, f, gg, o, tc in reversed(cache):
         do = dh * tc
         dc = dc + dh * o * (1.0 - tc * tc)
         dz = np.concatenate([dc * gg * i * (1.0 - i), dc * c_prev * f * (1.0 - f),
                              dc * i * (1.0 - gg * gg), do * o * (1.0 - o)], axis=1)
-        g["Wx"] += xt.T @ dz
+        g["Wx"][:inputs] += xt.T @ dz
         g["Wh"] += h_prev.T @ dz
-        g["b"] += dz.sum(axis=0)
+        dz_all += dz
         dh = dz @ p["Wh"].T
         dc = dc * f
+    g["b"] = dz_all.sum(axis=0)
+    if category is not None and len(category):
+        order = np.argsort(category, kind="stable")
+        found, starts = np.unique(category[order], return_index=True)
+        sums = np.add.reduceat(dz_all[order], starts, axis=0)
+        g["Wx"][inputs + found[found >= 0]] = sums[found >= 0]
     return g
 
 
-def sse_gradient(p, x, y, mask=None) -> tuple[np.ndarray, float]:
+def sse_gradient(p, x, y, mask=None, category=None) -> tuple[np.ndarray, float]:
     """Flat gradient of the sum of squared errors and that sum."""
-    pred, state = forward(p, x, mask)
+    pred, state = forward(p, x, mask, category)
     err = pred - y
     grads = backward(p, 2.0 * err, state)
     return flatten(grads), float(np.sum(err * err))

@@ -1,87 +1,67 @@
 """Saving fitted models as tables and loading them for scoring.
 
-ARIMA state is already a table; the tree pipeline uses MLlib's own
-``save``/``load``; the LSTM's weights, scaler and settings are one row of
-a Parquet table.
+A saved set of models is a saved run: every table with its row count, and a
+marker written last.  A model that is missing or lost rows is named on loading.
 """
 
 from __future__ import annotations
 
 import json
-import os
+from collections.abc import Mapping
 from dataclasses import asdict
 
 import numpy as np
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.models.gbt import FOREST_COLUMNS, TreeModel, TreeParams, forest_of
 from panelcast.models.lstm import LstmModel, LstmParams, Scaler
+from panelcast.plans.storage import load_run, save_run
 
+MODEL_TABLES = ["arima", "trees", "tree_categories", "lstm", "lstm_categories"]
 
-def save_arima_state(state: DataFrame, path: str) -> None:
-    state.write.mode("errorifexists").parquet(path)
 
+def tree_tables(spark: SparkSession, model: TreeModel) -> dict[str, DataFrame]:
+    """The forest and its settings in one row, and the category encoding."""
+    forest = model.forest
+    row = (json.dumps(asdict(model.params)), forest.base, forest.split.ravel().tolist(),
+           forest.threshold.ravel().tolist(), forest.leaf.ravel().tolist())
+    return {"trees": spark.createDataFrame([row], f"params string, {FOREST_COLUMNS}"),
+            "tree_categories": model.encoding}
 
-def load_arima_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
 
+def tree_model(tables: Mapping[str, DataFrame]) -> TreeModel:
+    """The model that ``tree_tables`` described."""
+    row = tables["trees"].first()
+    params = TreeParams(**json.loads(row.params))
+    return TreeModel(params, forest_of(row, params), tables["tree_categories"])
 
-def save_gbt(model: PipelineModel, path: str) -> None:
-    model.save(path)
 
-
-def load_gbt(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
-def save_lstm(spark: SparkSession, model: LstmModel, encoding: DataFrame, path: str) -> None:
-    """One row with weights, scaler and settings; the category encoding
-    beside it, so a reloaded model encodes categories the same way."""
+def lstm_tables(spark: SparkSession, model: LstmModel, encoding: DataFrame) -> dict[str, DataFrame]:
+    """Weights, scaler and settings in one row, and the category encoding."""
     row = (json.dumps(asdict(model.params)), json.dumps(asdict(model.scaler)), model.width,
            model.weights.tolist(), model.losses)
-    spark.createDataFrame([row], "params string, scaler string, width int, "
-                                 "weights array<double>, losses array<double>") \
-        .coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, "weights"))
-    encoding.write.mode("errorifexists").parquet(os.path.join(path, "encoding"))
+    return {"lstm": spark.createDataFrame([row], "params string, scaler string, width int, "
+                                                 "weights array<double>, losses array<double>"),
+            "lstm_categories": encoding}
 
 
-def load_lstm(spark: SparkSession, path: str) -> tuple[LstmModel, DataFrame]:
-    row = spark.read.parquet(os.path.join(path, "weights")).first()
+def lstm_model(tables: Mapping[str, DataFrame]) -> tuple[LstmModel, DataFrame]:
+    """The model that ``lstm_tables`` described, and its category encoding."""
+    row = tables["lstm"].first()
     model = LstmModel(LstmParams(**json.loads(row.params)), row.width,
                       np.asarray(row.weights, dtype=np.float64),
                       Scaler(**json.loads(row.scaler)), list(row.losses))
-    return model, spark.read.parquet(os.path.join(path, "encoding"))
-
+    return model, tables["lstm_categories"]
 
-MODEL_PARTS = ("arima", "trees", "lstm")
 
-
-def save_models(spark: SparkSession, location: str, state: DataFrame, trees: PipelineModel,
+def save_models(spark: SparkSession, location: str, state: DataFrame, trees: TreeModel,
                 network: LstmModel, encoding: DataFrame) -> None:
     """Save all fitted models below a new ``location``, a marker last."""
-    save_arima_state(state, os.path.join(location, "arima"))
-    save_gbt(trees, os.path.join(location, "trees"))
-    save_lstm(spark, network, encoding, os.path.join(location, "lstm"))
-    spark.createDataFrame([(name,) for name in MODEL_PARTS], "model string").write.mode(
-        "errorifexists").parquet(os.path.join(location, "complete"))
-
-
-def load_models(spark: SparkSession, location: str) -> tuple[
-        DataFrame, PipelineModel, LstmModel, DataFrame]:
-    """Load all models of a complete save; the error names any missing one."""
-    loaders = {"arima": lambda path: load_arima_state(spark, path), "trees": load_gbt,
-               "lstm": lambda path: load_lstm(spark, path),
-               "complete": lambda path: spark.read.parquet(path)}
-    found, missing = {}, []
-    for name, load in loaders.items():
-        try:
-            found[name] = load(os.path.join(location, name))
-        except (AnalysisException, Py4JJavaError) as error:
-            missing.append(name)
-            cause = error
-    if missing:
-        raise FileNotFoundError(
-            f"saved models at {location} lack: {', '.join(missing)}") from cause
-    return found["arima"], found["trees"], *found["lstm"]
+    save_run({"arima": state, **tree_tables(spark, trees), **lstm_tables(spark, network, encoding)},
+             location, spark)
+
+
+def load_models(spark: SparkSession, location: str) -> tuple[DataFrame, TreeModel, LstmModel, DataFrame]:
+    """Load all models of a complete save; the error names any missing or incomplete one."""
+    tables = load_run(spark, location, MODEL_TABLES)
+    return tables["arima"], tree_model(tables), *lstm_model(tables)

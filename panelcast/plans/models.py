@@ -79,7 +79,7 @@ def gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive tree forecast five periods past each series' last one."""
     panel = Panel(spark, data_dir)
     model = gbt.fit(panel.series, TREE_PARAMS)
-    return gbt.gbt_forecast(model, panel.series, TREE_PARAMS, FORECAST_HORIZON)
+    return gbt.gbt_forecast(model, panel.series, FORECAST_HORIZON)
 
 
 def lstm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def lstm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lstm_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean time-ordered CV RMSE of each sequence-model setting, best first;
-    all settings and folds are trained together, one Spark job per epoch."""
+    all settings and folds are trained in one Spark job."""
     panel = Panel(spark, data_dir)
     folds = tuning.usable_folds(panel.series, panel.cutoff, CV_H, CV_N)
     scores = lstm.lstm_cv_scores(panel.series, LSTM_GRID, folds, CV_H)
@@ -168,7 +168,7 @@ def model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     def ahead(state: DataFrame, trees, network, encoding: DataFrame) -> DataFrame:
         parts = {
             "ARIMA": arima.arima_forecast(state, horizon=FORECAST_HORIZON),
-            "XGBoost": gbt.gbt_forecast(trees, panel.series, TREE_PARAMS, FORECAST_HORIZON),
+            "XGBoost": gbt.gbt_forecast(trees, panel.series, FORECAST_HORIZON),
             "LSTM": lstm.lstm_forecast(network, encoding, panel.series, FORECAST_HORIZON)}
         return reduce(DataFrame.union, [
             rows.select(F.lit(model).alias("model"), "category", "period", "prediction")

@@ -53,5 +53,5 @@ def test_change_models_of_short_and_steady_series(spark):
 
 def test_loading_models_names_the_missing_ones(spark, tmp_path):
     spark.range(1).select(F.lit("a").alias("category")).write.parquet(str(tmp_path / "arima"))
-    with pytest.raises(FileNotFoundError, match="trees, lstm, complete"):
+    with pytest.raises(FileNotFoundError, match="trees, tree_categories, lstm, lstm_categories"):
         store.load_models(spark, str(tmp_path))

@@ -15,6 +15,7 @@ from panelcast.models import lstm_kernel as K
 from panelcast.models import store
 from panelcast.models.arima_kernel import fit_series
 from panelcast.operators.windows import supervised_features
+from panelcast.plans import storage
 
 
 def _arima_path(n, phi, theta, seed):
@@ -91,12 +92,12 @@ def test_gbt_recursive_features_match_windows(spark):
     params = gbt.TreeParams(n_lags=3, n_estimators=5, max_depth=2)
     model = gbt.fit(series, params)
     history = series.filter("period < 2005")
-    step = {r.category: r.prediction for r in gbt.gbt_forecast(model, history, params, 1).collect()}
+    step = {r.category: r.prediction for r in gbt.gbt_forecast(model, history, 1).collect()}
     direct = model.transform(gbt.features(series, 3).filter("period = 2005"))
     for r in direct.collect():
         assert step[r.category] == pytest.approx(r.prediction)
     two = {(r.category, r.period): r.prediction
-           for r in gbt.gbt_forecast(model, history, params, 2).collect()}
+           for r in gbt.gbt_forecast(model, history, 2).collect()}
     assert all(two[(c, 2005)] == pytest.approx(v) for c, v in step.items())
 
 
@@ -105,10 +106,11 @@ def test_gbt_reload_predicts_the_same(spark):
     params = gbt.TreeParams(n_lags=3, n_estimators=3, max_depth=2)
     model = gbt.fit(series, params)
     path = os.path.join(tempfile.mkdtemp(prefix="gbt-"), "model")
-    store.save_gbt(model, path)
+    storage.save_run(store.tree_tables(spark, model), path, spark)
+    again = store.tree_model(storage.load_run(spark, path, ["trees", "tree_categories"]))
     rows = gbt.features(series, 3)
     a = sorted(model.transform(rows).select("category", "period", "prediction").collect())
-    b = sorted(store.load_gbt(path).transform(rows).select("category", "period", "prediction").collect())
+    b = sorted(again.transform(rows).select("category", "period", "prediction").collect())
     assert a == b
 
 
@@ -158,8 +160,9 @@ def test_lstm_reload_and_forecast_prefix(spark):
     params = lstm.LstmParams(sequence_length=3, hidden_size=4, epochs=3)
     model, enc = lstm.lstm_fit(series, params)
     path = tempfile.mkdtemp(prefix="lstm-")
-    store.save_lstm(spark, model, enc, os.path.join(path, "m"))
-    again, enc2 = store.load_lstm(spark, os.path.join(path, "m"))
+    storage.save_run(store.lstm_tables(spark, model, enc), os.path.join(path, "m"), spark)
+    again, enc2 = store.lstm_model(storage.load_run(
+        spark, os.path.join(path, "m"), ["lstm", "lstm_categories"]))
     a = {(r.category, r.period): r.prediction for r in lstm.lstm_forecast(model, enc, series, 4).collect()}
     b = {(r.category, r.period): r.prediction for r in lstm.lstm_forecast(again, enc2, series, 2).collect()}
     assert len(a) == 12 and len(b) == 6
