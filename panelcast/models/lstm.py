@@ -213,21 +213,6 @@ def lstm_score(model: LstmModel, windows: DataFrame) -> DataFrame:
         "category", "period", "prediction")
 
 
-def lstm_backtest(series: DataFrame, cutoff: int, params: LstmParams, horizon: int = 5) -> DataFrame:
-    """Fit before ``cutoff`` (scalers included) and score train and holdout
-    windows one step ahead, as a predictions table."""
-    encoding = encode_categories(series)
-    width = encoding.count()
-    windows = sequence_windows(series, params.sequence_length, encoding=encoding)
-    windows = windows.filter(F.col("period") < cutoff + horizon)
-    scaler = fit_scaler(windows, cutoff)
-    model = lstm_train(windows.filter(F.col("period") < cutoff), width, params, scaler)
-    return lstm_score_all([model], windows, [Task(params, scaler)]).select(
-        F.lit(MODEL).alias("model"), "category", "period", period_label("period").alias("period_label"),
-        "actual", "prediction",
-        F.when(F.col("period") < cutoff, F.lit("train")).otherwise(F.lit("test")).alias("split"))
-
-
 def lstm_fit(series: DataFrame, params: LstmParams, last_train_period: int | None = None):
     """Production fit on windows up to ``last_train_period`` (all if None);
     returns the model and the category encoding it was trained with."""
@@ -241,6 +226,20 @@ def lstm_fit(series: DataFrame, params: LstmParams, last_train_period: int | Non
     return lstm_train(windows, width, params, scaler), encoding
 
 
+def lstm_backtest(series: DataFrame, cutoff: int, params: LstmParams, horizon: int = 5,
+                  fitted: tuple[LstmModel, DataFrame] | None = None) -> DataFrame:
+    """Fit before ``cutoff`` (scalers included) and score train and holdout
+    windows one step ahead, as a predictions table.  A model that ``lstm_fit``
+    already ``fitted`` on the same periods is used as it is."""
+    model, encoding = fitted or lstm_fit(series, params, cutoff - 1)
+    windows = sequence_windows(series, params.sequence_length, encoding=encoding)
+    windows = windows.filter(F.col("period") < cutoff + horizon)
+    return lstm_score_all([model], windows, [Task(params, model.scaler)]).select(
+        F.lit(MODEL).alias("model"), "category", "period", period_label("period").alias("period_label"),
+        "actual", "prediction",
+        F.when(F.col("period") < cutoff, F.lit("train")).otherwise(F.lit("test")).alias("split"))
+
+
 def _forecast_fn(model: LstmModel, horizon: int):
     def run(batches):
         for pdf in batches:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.labels import period_label
@@ -72,26 +72,27 @@ def align_holdout(forecast: DataFrame, series: DataFrame, cutoff: int,
         F.lit("test").alias("split"))
 
 
-def baseline_predictions(series: DataFrame, cutoff: int, horizon: int = 5,
-                         window: int = 3) -> DataFrame:
+def baseline_predictions(series: DataFrame, cutoff: int | Column, horizon: int = 5,
+                         window: int = 3, keys: Sequence[str] = ("category",)) -> DataFrame:
     """Two reference models per series row: ``last_value`` (previous row)
     and ``mean_<window>`` (mean of the previous ``window`` rows).
 
     Rows without enough history get no prediction row; rows at or after
-    ``cutoff + horizon`` are excluded.
+    ``cutoff + horizon`` are excluded.  With series of several data sets,
+    ``keys`` name the data set too, and ``cutoff`` can be a column of ``series``.
     """
-    w = series_window(["category"])
-    feats = series.select(
-        "category", "period", "period_label", F.col("value").alias("actual"),
+    w = series_window(keys)
+    feats = series.withColumn("_cutoff", F.lit(cutoff)).select(
+        *keys, "period", "period_label", "_cutoff", F.col("value").alias("actual"),
         F.lag("value", 1).over(w).alias("last_value"),
         F.when(F.row_number().over(w) > window,
                F.avg("value").over(w.rowsBetween(-window, -1))).alias(f"mean_{window}"),
-    ).filter(F.col("period") < cutoff + horizon)
-    long = feats.unpivot(["category", "period", "period_label", "actual"],
+    ).filter(F.col("period") < F.col("_cutoff") + horizon)
+    long = feats.unpivot([*keys, "period", "period_label", "_cutoff", "actual"],
                          ["last_value", f"mean_{window}"], "model", "prediction")
     return long.filter(F.col("prediction").isNotNull()).select(
-        "model", "category", "period", "period_label", "actual", "prediction",
-        F.when(F.col("period") < cutoff, F.lit("train")).otherwise(F.lit("test")).alias("split"))
+        "model", *keys, "period", "period_label", "actual", "prediction",
+        F.when(F.col("period") < F.col("_cutoff"), F.lit("train")).otherwise(F.lit("test")).alias("split"))
 
 
 def union_model_results(tables: Sequence[DataFrame]) -> DataFrame:

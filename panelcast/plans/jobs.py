@@ -423,10 +423,19 @@ def parse_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations of every accepted uploaded file; rejected files are
     written with their reason beside the observation table."""
     panel = Panel(spark, data_dir)
-    obs, rejected = parse_uploads(balanced(panel.table("upload_files")))
-    rejected.write.mode("errorifexists").parquet(panel.path("rejected_uploads"))
-    obs.write.mode("errorifexists").parquet(panel.path("upload_obs"))
-    return spark.read.parquet(panel.path("upload_obs"))
+    return parse_uploads(balanced(panel.table("upload_files")), panel.path("uploads"))[0]
+
+
+def evaluate_each_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History, holdout and best baseline of every uploaded file on its own;
+    rejected files are written with their reason."""
+    panel = Panel(spark, data_dir)
+    files = panel.table("upload_files")
+    obs, _ = parse_uploads(balanced(files), panel.path("uploads"))
+    name = F.substring_index("path", "/", -1).alias("source_name")
+    return rep.data_set_summaries(obs, "file_id", panel.horizon).join(
+        files.select("file_id", name), "file_id").select(
+        "file_id", "source_name", *rep.SUMMARY_COLUMNS)
 
 
 def upload_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:

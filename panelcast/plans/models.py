@@ -2,8 +2,8 @@
 the per-series ARIMA model and the global boosted-tree model, each a
 function of ``(spark, data_dir)``.
 
-The boosted trees and the sequence model use the settings that won the full
-tuning grids; the grids themselves are what the tuning jobs search.
+The boosted trees and the sequence model use settings that won a search of the
+full grids; ``gbt_tune`` and ``lstm_tune`` run that search.
 """
 
 from __future__ import annotations
@@ -149,6 +149,31 @@ def model_point_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_prediction(preds, ahead, model, past_year, future_year)
 
 
+def _save_models(panel: Panel) -> tuple[tuple, tuple]:
+    """The production models as fitted, and as saved and loaded by a new session."""
+    fitted = (arima.arima_state(arima.arima_fit(panel.series, from_zero=True)),
+              gbt.fit(panel.series, TREE_PARAMS),
+              *lstm.lstm_fit(panel.series, LSTM_PARAMS, panel.cutoff - 1))
+    store.save_models(panel.spark, panel.path("models"), *fitted)
+    return fitted, store.load_models(panel.spark.newSession(), panel.path("models"))
+
+
+def forecasts_ahead(series: DataFrame, models: tuple, horizon: int) -> DataFrame:
+    """``model, category, period, prediction`` for the ``horizon`` periods after
+    each series' own last one; null where a series is too short for a model."""
+    state, trees, network, encoding = models
+    parts = {"ARIMA": arima.arima_forecast(state, horizon=horizon),
+             "XGBoost": gbt.gbt_forecast(trees, series, horizon),
+             "LSTM": lstm.lstm_forecast(network, encoding, series, horizon)}
+    found = reduce(DataFrame.union, [rows.select(F.lit(model).alias("model"), "category", "period", "prediction")
+                                     for model, rows in parts.items()])
+    steps = F.explode(F.sequence(F.col("last") + 1, F.col("last") + horizon))
+    wanted = series.groupBy("category").agg(F.max("period").alias("last")).select(
+        F.explode(F.array(*map(F.lit, parts))).alias("model"), "category", "last").select(
+        "model", "category", steps.alias("period"))
+    return wanted.join(found, ["model", "category", "period"], "left")
+
+
 def model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production forecasts of all three models saved, loaded and run again.
 
@@ -158,39 +183,22 @@ def model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     are too short for a model have null predictions.
     """
     panel = Panel(spark, data_dir)
-    state = arima.arima_state(arima.arima_fit(panel.series, from_zero=True))
-    trees = gbt.fit(panel.series, TREE_PARAMS)
-    network, encoding = lstm.lstm_fit(panel.series, LSTM_PARAMS, panel.cutoff - 1)
-    location = panel.path("models")
-    store.save_models(spark, location, state, trees, network, encoding)
-    loaded = store.load_models(spark.newSession(), location)
-
-    def ahead(state: DataFrame, trees, network, encoding: DataFrame) -> DataFrame:
-        parts = {
-            "ARIMA": arima.arima_forecast(state, horizon=FORECAST_HORIZON),
-            "XGBoost": gbt.gbt_forecast(trees, panel.series, FORECAST_HORIZON),
-            "LSTM": lstm.lstm_forecast(network, encoding, panel.series, FORECAST_HORIZON)}
-        return reduce(DataFrame.union, [
-            rows.select(F.lit(model).alias("model"), "category", "period", "prediction")
-            for model, rows in parts.items()])
-
-    before = ahead(state, trees, network, encoding).withColumnRenamed("prediction", "prediction_before")
-    after = ahead(*loaded)
-    steps = F.explode(F.sequence(F.col("last") + 1, F.col("last") + FORECAST_HORIZON))
-    wanted = panel.series.groupBy("category").agg(F.max("period").alias("last")).select(
-        F.explode(F.array(*map(F.lit, ("ARIMA", "XGBoost", "LSTM")))).alias("model"), "category",
-        "last").select("model", "category", steps.alias("period"))
+    fitted, loaded = _save_models(panel)
+    before = forecasts_ahead(panel.series, fitted, FORECAST_HORIZON)
     keys = ["model", "category", "period"]
-    return wanted.join(after, keys, "left").join(before, keys, "left").select(
+    return forecasts_ahead(panel.series, loaded, FORECAST_HORIZON).join(
+        before.withColumnRenamed("prediction", "prediction_before"), keys, "left").select(
         *keys, period_label("period").alias("period_label"), "prediction", "prediction_before")
 
 
 def history_with_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed series, then the five-period forecasts of all three models."""
-    history = Panel(spark, data_dir).series_lazy.select(
+    panel = Panel(spark, data_dir)
+    ahead = forecasts_ahead(panel.series, _save_models(panel)[1], FORECAST_HORIZON)
+    history = panel.series.select(
         "category", "period", "period_label", "value", F.lit("Historical").alias("kind"))
-    return history.union(model_forecasts(spark, data_dir).select(
-        "category", "period", "period_label", "prediction", F.concat("model", F.lit(" Forecast"))))
+    return history.union(ahead.select(
+        "category", "period", period_label("period"), "prediction", F.concat("model", F.lit(" Forecast"))))
 
 
 def price_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.labels import fixed, humanize_magnitude, period_label, title_header
+from panelcast.operators import evaluate as ev
+from panelcast.operators.series import category_series
 
 # Default display rules of the metrics table: amounts shown as magnitudes and
 # ratios shown as percentages; other numbers get three decimals.
@@ -79,6 +81,33 @@ def run_summary(best: DataFrame, series: DataFrame, obs: DataFrame, cutoff: int,
         F.lit(source_name).alias("source_name"))
 
 
+SUMMARY_COLUMNS = ["categories", "entities", "history_start", "history_end", "test_start",
+                   "best_model", "best_test_rmse", "best_test_mape"]
+
+
+def data_set_summaries(obs: DataFrame, key: str, horizon: int = 5) -> DataFrame:
+    """``SUMMARY_COLUMNS`` for every data set in ``obs``, told apart by ``key``.
+
+    Each data set has its own holdout, the last ``horizon`` periods of its
+    series, and its own baselines; the best one has the smallest test error,
+    ties by name.  Data sets without a series have no row.
+    """
+    series = category_series(obs, [key, "category"])
+    spans = series.groupBy(key).agg(
+        F.count_distinct("category").alias("categories"), F.min("period").alias("history_start"),
+        F.max("period").alias("history_end")).withColumn(
+        "test_start", (F.col("history_end") - horizon + 1).cast("int"))
+    rows = ev.baseline_predictions(series.join(spans.select(key, "test_start"), key), F.col("test_start"),
+                                   horizon, keys=[key, "category"])
+    scores = ev.metrics_by(rows.filter(F.col("split") == "test"), [key, "model"])
+    best = scores.groupBy(key).agg(F.min_by(F.struct("model", "rmse", "mape"), F.struct("rmse", "model")).alias("b"))
+    entities = obs.groupBy(key).agg(F.count_distinct("entity").alias("entities"))
+    return spans.join(entities, key).join(best, key, "left").select(
+        key, "categories", "entities", "history_start", "history_end", "test_start",
+        F.col("b.model").alias("best_model"), F.col("b.rmse").alias("best_test_rmse"),
+        F.col("b.mape").alias("best_test_mape"))
+
+
 def resolve_model(name: str, models: Sequence[str]) -> str:
     """The known model matching ``name`` after trimming and ignoring case."""
     wanted = name.strip().lower()

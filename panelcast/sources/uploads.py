@@ -1,11 +1,12 @@
 """Uploaded wide files (CSV, workbook or Parquet bytes) into observations.
 
 Files arrive as rows of ``file_id, path, content``.  Each file is decoded on
-an executor by a small per-file helper that emits one row per cell; the
-strict number parsing and the filter of usable cells are Spark expressions
-shared with the wide-table path.  A file is rejected with a reason when its
-type is unsupported, an identifier column is missing, or it cannot be
-decoded.
+an executor by a small per-file helper that emits one row per cell, a bounded
+number at a time; the strict number parsing and the filter of usable cells are
+Spark expressions shared with the wide-table path.  A file is rejected with a
+reason when its type is unsupported, an identifier column is missing, or any
+part of it cannot be decoded.  Observations and rejected files come from the
+same pass and are told apart by ``outcome``.
 """
 
 from __future__ import annotations
@@ -14,16 +15,20 @@ import csv
 import io
 import math
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import strict_number
 from panelcast.session import ship_package
 from panelcast.sources.wide import IDENTIFIERS, period_columns
+from panelcast.sources.xlsx import read_first_sheet
 
-SUPPORTED = ("csv", "xlsx", "parquet")
+#: Decoded cells handed to Spark at a time.
+CELLS_AT_ONCE = 20_000
 
 CELL_SCHEMA = ("file_id long, reason string, entity string, category string, "
                "declared_text string, declared_number double, period_label string, "
@@ -43,32 +48,28 @@ def file_format(path: str) -> str:
     return name.rsplit(".", 1)[-1].lower() if "." in name else ""
 
 
-def _table_rows(fmt: str, content: bytes) -> tuple[list[str], list[list]]:
-    """Header and data rows of one file; cells are text, numbers or None."""
-    if fmt == "csv":
-        text = content.decode("utf-8-sig")
-        csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))  # cells of any length
-        rows = list(csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"'))
-        rows = [r for r in rows if r]
-        if not rows:
-            raise Rejected("empty")
-        return rows[0], rows[1:]
-    if fmt == "xlsx":
-        from panelcast.sources.xlsx import read_first_sheet
+def _csv_rows(content: bytes) -> Iterator[list]:
+    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")
+    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))  # cells of any length
+    return (row for row in csv.reader(text, delimiter=",", quotechar='"') if row)
+
+
+def _xlsx_rows(content: bytes) -> Iterator[list]:
+    width = None
+    for row in read_first_sheet(content):
+        if width is None:  # the first row names the columns
+            width = max(row, default=-1) + 1
+        yield [row.get(i) for i in range(width)]
 
-        sheet = read_first_sheet(content)
-        if not sheet:
-            raise Rejected("empty")
-        width = max((max(r) + 1 for r in sheet if r), default=0)
-        header = [str(sheet[0].get(i, "")) for i in range(width)]
-        return header, [[r.get(i) for i in range(width)] for r in sheet[1:]]
-    if fmt == "parquet":
-        import pyarrow.parquet as pq
 
-        table = pq.read_table(io.BytesIO(content))
-        columns = [table.column(i).to_pylist() for i in range(table.num_columns)]
-        return list(table.column_names), [list(r) for r in zip(*columns)]
-    raise Rejected("unsupported_type")
+def _parquet_rows(content: bytes) -> Iterator[list]:
+    file = pq.ParquetFile(io.BytesIO(content))
+    yield file.schema_arrow.names
+    for batch in file.iter_batches():
+        yield from map(list, zip(*[column.to_pylist() for column in batch.columns]))
+
+
+READERS = {"csv": _csv_rows, "xlsx": _xlsx_rows, "parquet": _parquet_rows}
 
 
 def _split(cell) -> tuple[str | None, float | None]:
@@ -95,15 +96,24 @@ def _identifier_positions(header: list[str]) -> dict[str, int]:
 
 
 def decode_file(file_id: int, path: str, content: bytes) -> Iterator[tuple]:
-    """Cell rows of one file (see ``CELL_SCHEMA``), or one row with a reason."""
-    fmt = file_format(path)
+    """Cell rows of one file (see ``CELL_SCHEMA``), or one row with a reason.
+
+    The file is read through before its first cell is given out, so a file that
+    is broken further down is rejected whole; rows are never held.
+    """
     try:
-        if fmt not in SUPPORTED:
+        reader = READERS.get(file_format(path))
+        if reader is None:
             raise Rejected("unsupported_type")
-        header, rows = _table_rows(fmt, content)
-        header = [str(h) for h in header]
+        rows = reader(content)
+        header = next(rows, None)
+        if header is None:
+            raise Rejected("empty")
+        header = ["" if h is None else str(h) for h in header]
         ids = _identifier_positions(header)
         periods = [(header.index(p.name), p.label, p.period) for p in period_columns(header)]
+        for _ in rows:
+            pass
     except Rejected as why:
         yield (file_id, str(why)) + (None,) * 8
         return
@@ -114,7 +124,7 @@ def decode_file(file_id: int, path: str, content: bytes) -> Iterator[tuple]:
     def cell(row, i):
         return row[i] if i < len(row) else None
 
-    for row in rows:
+    for row in islice(reader(content), 1, None):
         entity = cell(row, ids["entity"])
         category = cell(row, ids["category"])
         d_text, d_number = _split(cell(row, ids["declared_total"]))
@@ -130,36 +140,47 @@ def decode_file(file_id: int, path: str, content: bytes) -> Iterator[tuple]:
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [c.split()[0] for c in CELL_SCHEMA.split(", ")]
     for batch in batches:
-        out = []
-        for file_id, path, content in zip(batch["file_id"], batch["path"], batch["content"]):
-            out.extend(decode_file(int(file_id), path, bytes(content)))
-        yield pd.DataFrame(out, columns=columns).astype(
-            {"file_id": "int64", "period": "Int32", "declared_number": "float64",
-             "cell_number": "float64"})
+        cells = chain.from_iterable(
+            decode_file(int(file_id), path, bytes(content))
+            for file_id, path, content in zip(batch["file_id"], batch["path"], batch["content"]))
+        while part := list(islice(cells, CELLS_AT_ONCE)):
+            yield pd.DataFrame(part, columns=columns).astype(
+                {"file_id": "int64", "period": "Int32", "declared_number": "float64",
+                 "cell_number": "float64"})
 
 
-def decode_cells(files: DataFrame) -> DataFrame:
-    """One row per decoded cell of each file, or one row per rejected file."""
-    ship_package(files.sparkSession)
-    return files.select("file_id", "path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
-
+def decode_uploads(files: DataFrame) -> DataFrame:
+    """Usable cells of accepted files as observations, and a row for each rejected file.
 
-def cells_to_observations(cells: DataFrame) -> DataFrame:
-    """Usable cells of accepted files as observations with ``file_id``."""
-    accepted = cells.filter(F.col("reason").isNull())
+    ``OBS_COLUMNS``, ``reason`` (null in observations) and ``outcome``,
+    ``accepted`` or ``rejected``.
+    """
+    ship_package(files.sparkSession)
+    cells = files.select("file_id", "path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
     value = F.coalesce(strict_number(F.col("cell_text")), F.col("cell_number"))
     declared = F.coalesce(strict_number(F.col("declared_text")), F.col("declared_number"))
-    return (accepted.select("file_id", "entity", "category", declared.alias("declared_total"),
-                            "period_label", "period", value.alias("value"))
-            .filter(F.col("value").isNotNull()))
-
-
-def rejected_files(cells: DataFrame) -> DataFrame:
-    """``file_id, reason`` of each rejected file."""
-    return cells.filter(F.col("reason").isNotNull()).select("file_id", "reason")
-
-
-def parse_uploads(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(observations, rejected)`` of a table of uploaded files."""
-    cells = decode_cells(files)
-    return cells_to_observations(cells), rejected_files(cells)
+    rejected = F.col("reason").isNotNull()
+    return cells.select(
+        "file_id", "entity", "category", declared.alias("declared_total"), "period_label", "period",
+        value.alias("value"), "reason",
+        F.when(rejected, "rejected").otherwise("accepted").alias("outcome")).filter(
+        rejected | F.col("value").isNotNull())
+
+
+def by_outcome(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(observations, rejected)`` of the rows of ``decode_uploads``."""
+    return (rows.filter(F.col("outcome") == "accepted").select(*OBS_COLUMNS),
+            rows.filter(F.col("outcome") == "rejected").select("file_id", "reason"))
+
+
+def parse_uploads(files: DataFrame, path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(observations, rejected)`` of a table of uploaded files.
+
+    With a new ``path``, both are written there by one pass over the files and
+    read back; otherwise each is decoded when it is read.
+    """
+    rows = decode_uploads(files)
+    if path:
+        rows.write.partitionBy("outcome").mode("errorifexists").parquet(path)
+        rows = files.sparkSession.read.schema(rows.schema).parquet(path)
+    return by_outcome(rows)

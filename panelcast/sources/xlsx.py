@@ -11,6 +11,7 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -46,35 +47,54 @@ def _first_sheet_path(archive: zipfile.ZipFile) -> str:
     raise ValueError("first sheet not found")
 
 
-def read_first_sheet(content: bytes) -> list[dict[int, str | float | bool]]:
-    """Rows of the first sheet as ``{column index: text or number}``, in order."""
+def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in archive.namelist():
+        return []
+    with archive.open("xl/sharedStrings.xml") as part:
+        found = []
+        for _, node in ElementTree.iterparse(part):
+            if node.tag == f"{_MAIN}si":
+                found.append(_text(node))
+                node.clear()
+        return found
+
+
+def read_first_sheet(content: bytes) -> Iterator[dict[int, str | float | bool]]:
+    """Rows of the first sheet as ``{column index: text or number}``, in order.
+
+    The sheet is parsed as it is read, so one row is held at a time.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in archive.namelist():
-            sst = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.iter(f"{_MAIN}si")]
-        sheet = ElementTree.fromstring(archive.read(_first_sheet_path(archive)))
-    rows = []
-    for row in sheet.iter(f"{_MAIN}row"):
-        cells: dict[int, str | float | bool] = {}
-        for position, cell in enumerate(row.iter(f"{_MAIN}c")):
-            ref = cell.get("r")
-            m = _CELL_REF.match(ref or "")
-            col = _column_index(m.group(1)) if m else position
-            kind = cell.get("t")
-            if kind == "inlineStr":
-                cells[col] = _text(cell)
-                continue
-            v = cell.find(f"{_MAIN}v")
-            if v is None or v.text is None:
-                continue
-            if kind == "s":
-                cells[col] = shared[int(v.text)]
-            elif kind == "b":
-                cells[col] = v.text == "1"
-            elif kind in ("str", "e"):
-                cells[col] = v.text
-            else:
-                cells[col] = float(v.text)
-        rows.append(cells)
-    return rows
+        shared = _shared_strings(archive)
+        with archive.open(_first_sheet_path(archive)) as part:
+            rows = None
+            for event, node in ElementTree.iterparse(part, ("start", "end")):
+                if event == "start" and node.tag == f"{_MAIN}sheetData":
+                    rows = node
+                elif event == "end" and node.tag == f"{_MAIN}row":
+                    yield _cells(node, shared)
+                    rows.clear()
+
+
+def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str | float | bool]:
+    cells: dict[int, str | float | bool] = {}
+    for position, cell in enumerate(row.iter(f"{_MAIN}c")):
+        ref = cell.get("r")
+        m = _CELL_REF.match(ref or "")
+        col = _column_index(m.group(1)) if m else position
+        kind = cell.get("t")
+        if kind == "inlineStr":
+            cells[col] = _text(cell)
+            continue
+        v = cell.find(f"{_MAIN}v")
+        if v is None or v.text is None:
+            continue
+        if kind == "s":
+            cells[col] = shared[int(v.text)]
+        elif kind == "b":
+            cells[col] = v.text == "1"
+        elif kind in ("str", "e"):
+            cells[col] = v.text
+        else:
+            cells[col] = float(v.text)
+    return cells

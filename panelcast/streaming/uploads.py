@@ -11,26 +11,8 @@ after the last committed batch and every file is processed exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from panelcast.sources.uploads import OBS_COLUMNS, cells_to_observations, decode_cells
-
-INTAKE_COLUMNS = [*OBS_COLUMNS, "reason"]
-
-
-def intake_rows(files: DataFrame) -> DataFrame:
-    """Observations of accepted files and one reason row per rejected file."""
-    cells = decode_cells(files)
-    accepted = cells_to_observations(cells).withColumn("reason", F.lit(None).cast("string"))
-    rejected = cells.filter(F.col("reason").isNotNull()).select(
-        "file_id", *[F.lit(None).cast(t).alias(c) for c, t in
-                     [("entity", "string"), ("category", "string"), ("declared_total", "double"),
-                      ("period_label", "string"), ("period", "int"), ("value", "double")]],
-        "reason")
-    both = accepted.select(*INTAKE_COLUMNS).unionByName(rejected.select(*INTAKE_COLUMNS))
-    return both.withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
 
+from panelcast.sources.uploads import by_outcome, decode_uploads
 
 def intake_stream(spark: SparkSession, source_dir: str, file_pattern: str, schema,
                   output: str, checkpoint: str, max_files_per_trigger: int | None = None):
@@ -41,7 +23,7 @@ def intake_stream(spark: SparkSession, source_dir: str, file_pattern: str, schem
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.parquet(source_dir)
-    return (intake_rows(files).writeStream.format("parquet").outputMode("append")
+    return (decode_uploads(files).writeStream.format("parquet").outputMode("append")
             .partitionBy("outcome").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(output))
 
@@ -49,7 +31,4 @@ def intake_stream(spark: SparkSession, source_dir: str, file_pattern: str, schem
 def read_intake(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
     """``(observations, rejected)`` committed so far by the intake stream; the
     sink's log decides which files count, so a failed batch is never read."""
-    committed = spark.read.parquet(output)
-    accepted = committed.filter(F.col("outcome") == "accepted").select(*OBS_COLUMNS)
-    rejected = committed.filter(F.col("outcome") == "rejected").select("file_id", "reason")
-    return accepted, rejected
+    return by_outcome(spark.read.parquet(output))
