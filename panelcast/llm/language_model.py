@@ -1,30 +1,39 @@
 """Score texts with an n-gram model that runs as a weighted backoff automaton.
 
-Counting and scoring both cover every text.  Words and n-grams that make up at
-least a millionth of the training tokens become states and arcs of the
-automaton: at most a million per order however large the corpus is, so it can
-be sent to every task.  All other words have an exact count too; those counts
-grow with the corpus, stay distributed and are joined to the rare words of the
-texts.  A rare word sends the automaton back to its start state, so its
-probability is a separate term of the text's score.
+Every n-gram of the training texts counts, however rare.  The counts stay
+distributed: texts are taken in blocks, each block sends the hashes of its
+n-grams to the parts that count them, and gets back how often each occurs in
+all training texts.  From these a block builds the part of the automaton that
+its texts can reach.
+
+States are contexts, that is n-grams seen in training.  An arc reads a word and
+carries its probability after the context: half from the context's own counts,
+half from the context without its first word.  Where a context never preceded a
+word, a failure arc halves the probability and drops the first word.  So the
+probabilities of all words after any context add up to one (interpolation with
+fixed weights: Jelinek and Mercer, 1980).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from panelcast.llm.text import byte_blocks, row_of, text_column, word_hashes
+from panelcast.llm.text import byte_blocks, mix64, row_of, text_column, word_hashes
 from panelcast.session import materialize, new_run_dir, ship_package
 
-#: Least share of the training tokens of a word or n-gram in the automaton.
-LEAST_SHARE = 1e-6
-DISCOUNT = 0.75
+#: Bytes of text in a block.
+BLOCK_BYTES = 1 << 22
+#: Bytes of text whose n-grams, about, one part counts.
+PART_BYTES = 1 << 24
 _END = np.uint64(0x5851F42D4C957F2D)
+_BLOCK_SCHEMA = "block long, doc_id long, text string, part int, keys binary, counts binary"
+_HALF = float(np.log10(0.5))
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,168 +43,141 @@ def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
             bounds + np.arange(len(bounds)))
 
 
-@dataclass
-class NgramTables:
-    """Frequent words and n-grams as sorted keys with counts, one pair per order.
+class BlockNgrams:
+    """The distinct n-grams of a block of texts, by order.
 
-    A word's key is its hash.  A longer n-gram's key is the number of its first
-    words' n-gram times the number of words, plus its last word's number.
+    ``keys`` holds their sorted hashes; ``numbers`` the place among these of the
+    n-gram that ends at each token, or -1 where a text has too few words before.
     """
 
-    tokens: int
-    vocabulary: int
-    keys: list[np.ndarray] = field(default_factory=list)
-    counts: list[np.ndarray] = field(default_factory=list)
-
-    def numbers(self, tokens: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
-        """For each order, the number of the n-gram that ends at each token, or -1."""
-        found = [_find(self.keys[0], tokens)]
-        for keys in self.keys[1:]:
-            found.append(_find(keys, self.next_keys(found, text)))
-        return found
-
-    def next_keys(self, found: list[np.ndarray], text: np.ndarray) -> np.ndarray:
-        """Keys of the next order's n-grams whose two parts are frequent, else -1."""
-        keys = np.full(len(text), -1, np.int64)
-        fits = np.flatnonzero((found[-1][:-1] >= 0) & (found[-1][1:] >= 0) & (text[1:] == text[:-1]))
-        keys[fits + 1] = found[-1][fits] * len(self.keys[0]) + found[0][fits + 1]
-        return keys
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), -1, np.int64)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-def _count_batches(tables: NgramTables | None) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for _, _, data, offsets in byte_blocks(text_column(batch, "text"), 1 << 22):
-                keys, bounds = token_hashes(data, offsets)
-                if tables:
-                    text = row_of(bounds)
-                    keys = tables.next_keys(tables.numbers(keys, text), text)
-                    keys = keys[keys >= 0]
-                found.append(keys.view(np.int64))
-            keys, counts = np.unique(np.concatenate(found or [np.empty(0, np.int64)]),
-                                     return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "count"])
-    return run
-
-
-def count_ngrams(texts: DataFrame, order: int) -> tuple[NgramTables, DataFrame]:
-    """Count all words, and the n-grams that can be frequent, in ``text``.
-
-    An n-gram is no more frequent than its parts, so each order counts only
-    n-grams whose parts were frequent.  Returns the frequent ones, and the
-    table of all words (``key``, ``count``) in the shared folder.
-    """
-    spark = texts.sparkSession
-    texts = texts.select("text")
-
-    def count(tables: NgramTables | None) -> DataFrame:
-        parts = texts.mapInArrow(_count_batches(tables), "key long, count long")
-        return parts.groupBy("key").agg(F.sum("count").alias("count"))
-
-    words = materialize(count(None), new_run_dir(spark, "word-counts"))
-    tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("key")).first()
-    tables = NgramTables(tokens, vocabulary)
-    for n in range(order):
-        frequent = (count(tables) if n else words).filter(F.col("count") >= LEAST_SHARE * tokens)
-        frequent = frequent.toArrow()
-        keys = frequent["key"].to_numpy()
-        keys = keys if n else keys.view(np.uint64)
-        rank = np.argsort(keys)
-        tables.keys.append(keys[rank])
-        tables.counts.append(frequent["count"].to_numpy()[rank])
-    return tables, words
+    def __init__(self, texts: pa.Array, order: int) -> None:
+        parts = [token_hashes(data, offsets) for _, _, data, offsets in byte_blocks(texts)]
+        tokens = np.concatenate([words for words, _ in parts] or [np.empty(0, np.uint64)])
+        self.sizes = np.concatenate([np.diff(bounds) for _, bounds in parts] or [np.empty(0, np.int64)])
+        self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        self.keys, self.numbers, hashes = [], [], tokens
+        for n in range(order):
+            if n:
+                hashes = mix64(np.concatenate([hashes[:1], hashes[:-1]]) * np.uint64(2 * n + 1) + tokens)
+            full = place >= n
+            keys, found = np.unique(hashes[full], return_inverse=True)
+            numbers = np.full(len(tokens), -1)
+            numbers[full] = found
+            self.keys.append(keys)
+            self.numbers.append(numbers)
+
+    def by_part(self, parts: int) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Part, order and places of the n-grams that the part counts; parts hold one order each."""
+        for n, keys in enumerate(self.keys):
+            owner = (keys % np.uint64(parts)).astype(np.int64)
+            places = np.argsort(owner, kind="stable")
+            edges = np.searchsorted(owner[places], np.arange(parts + 1))
+            for number in np.flatnonzero(np.diff(edges)).tolist():
+                yield n * parts + number, n, places[edges[number]:edges[number + 1]]
+
+
+def _send_blocks(order: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with the number of their block, and each block's n-grams by part."""
+    schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("text", pa.string()),
+                        ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        texts = text_column(batch, "text")
+        for first, last, _, _ in byte_blocks(texts, BLOCK_BYTES):
+            rows = batch.slice(first, last - first)
+            ngrams = BlockNgrams(texts.slice(first, last - first), order)
+            yield pa.RecordBatch.from_pydict(
+                {"block": pa.array([block] * len(rows)), "doc_id": rows["doc_id"], "text": rows["text"],
+                 **{name: pa.nulls(len(rows), schema.field(name).type) for name in ("part", "keys", "counts")}},
+                schema)
+            learn = rows["learn"].to_numpy(zero_copy_only=False).astype(bool)[ngrams.text]
+            counts = [np.bincount(numbers[learn & (numbers >= 0)], minlength=len(keys)).astype(np.uint32)
+                      for keys, numbers in zip(ngrams.keys, ngrams.numbers)]
+            sent = [(part, ngrams.keys[n][places].tobytes(), counts[n][places].tobytes())
+                    for part, n, places in ngrams.by_part(parts)]
+            if sent:
+                numbers, keys, sums = zip(*sent)
+                yield pa.RecordBatch.from_pydict(
+                    {"block": [block] * len(sent), "doc_id": [None] * len(sent), "text": [None] * len(sent),
+                     "part": numbers, "keys": keys, "counts": sums}, schema)
+            block += 1
+
+
+def _add_counts(parts: int, rows: pa.Table) -> pa.Table:
+    """Each block's n-grams with their counts in all blocks, in the order sent."""
+    keys = [np.frombuffer(value.as_buffer(), np.uint64) for value in rows["keys"]]
+    counts = [np.frombuffer(value.as_buffer(), np.uint32) for value in rows["counts"]]
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(places, np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
+    edges = np.cumsum([len(part) for part in keys])[:-1]
+    answers = [part.tobytes() for part in np.split(totals[places], edges)]
+    # The first row of a part of single words also tells how many there are.
+    words, first = rows["part"][0].as_py() < parts, np.arange(len(rows)) == 0
+    return pa.table({
+        "block": rows["block"], "part": rows["part"], "counts": pa.array(answers, pa.binary()),
+        "tokens": np.where(first, totals.sum() * words, 0),
+        "vocabulary": np.where(first, np.count_nonzero(totals) * words, 0)})
 
 
 class BackoffAutomaton:
-    """States are contexts; a failure arc drops a context's first word.
+    """The states and arcs that the texts of a block can reach.
 
-    An arc's weight is log10 of the n-gram's discounted share of its context.
-    A failure arc's weight shares out what the context's arcs leave over, so
-    the probabilities of all words after any context add up to one.
+    ``counts`` holds the training count of every n-gram of the block, by order.
     """
 
-    def __init__(self, tables: NgramTables) -> None:
-        self.width = len(tables.keys[0])
-        self.floor = tables.tokens + 0.5 * (tables.vocabulary + 1)
-        share = (tables.counts[0] + 0.5) / self.floor
-        self.start = np.log10(share).tolist()
-        self.arcs: dict[int, tuple[float, int]] = {}
-        # State 0 is the start; n-grams of each order follow in turn.
-        first = np.cumsum([1, *map(len, tables.keys)])
-        back, fail = np.zeros(first[-1]), np.zeros(first[-1], np.int64)
-        shares, suffix = [share], [np.zeros(self.width, np.int64)]
-        for n in range(1, len(tables.keys)):
-            context, word = np.divmod(tables.keys[n], self.width)
-            # The n-gram without its first word, numbered within the order below.
-            shorter = word if n == 1 else _find(
-                tables.keys[n - 1], suffix[n - 1][context] * self.width + word)
-            own = (tables.counts[n] - DISCOUNT) / tables.counts[n - 1][context]
-            size = len(tables.keys[n - 1])
-            left = 1 - np.bincount(context, own, minlength=size)
-            below = 1 - np.bincount(context, shares[n - 1][shorter], minlength=size)
-            states = slice(first[n - 1], first[n])
-            back[states] = np.log10(np.maximum(left, 1e-12) / np.maximum(below, 1e-12))
-            last = n == len(tables.keys) - 1
-            target = first[n - 1] + shorter if last else first[n] + np.arange(len(word))
-            keys = (first[n - 1] + context) * self.width + word
-            self.arcs.update(zip(keys.tolist(), zip(np.log10(own).tolist(), target.tolist())))
-            if not last:
-                fail[first[n]:first[n + 1]] = first[n - 1] + shorter
-            shares.append(own)
-            suffix.append(shorter)
-        self.back, self.fail = back.tolist(), fail.tolist()
-
-    def score(self, words: list[int]) -> float:
-        """Sum of log10 probabilities, leaving out the start weight of rare words (-1)."""
-        arcs, back, fail, start, width = self.arcs, self.back, self.fail, self.start, self.width
-        state, total, deep = 0, 0.0, len(back) > 1
-        for word in words:
-            while state:
-                arc = arcs.get(state * width + word) if word >= 0 else None
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += back[state]
-                state = fail[state]
-            else:
-                if word >= 0:
-                    total += start[word]
-                    state = word + 1 if deep else 0
-        return total
-
-
-def _score_batches(tables: NgramTables) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = BackoffAutomaton(tables)
-        start = np.array(automaton.start + [0.0])
-        for batch in batches:
-            for first, last, data, offsets in byte_blocks(text_column(batch, "text")):
-                tokens, bounds = token_hashes(data, offsets)
-                words, text = _find(tables.keys[0], tokens), row_of(bounds)
-                listed, edges = words.tolist(), bounds.tolist()
-                scores = [automaton.score(listed[a:b]) for a, b in zip(edges[:-1], edges[1:])]
-                rare = words < 0
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(rare)])[bounds].astype(np.int32)),
-                    pa.array(tokens[rare].view(np.int64)))
-                count = last - first
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, count), batch.column(1).slice(first, count),
-                     pa.array(np.diff(bounds)),
-                     pa.array(np.bincount(text, ~rare, minlength=count).astype(np.int64)),
-                     pa.array(np.bincount(text, start[words], minlength=count)),
-                     pa.array(np.array(scores, np.float64)), lists],
-                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-    return run
+    def __init__(self, ngrams: BlockNgrams, counts: list[np.ndarray], tokens: int, vocabulary: int) -> None:
+        self.start = (counts[0] + 0.5) / (tokens + 0.5 * (vocabulary + 1))
+        arcs = [self.start]
+        for n in range(1, len(counts)):
+            # Any place where the n-gram ends shows its context and its last words.
+            place = np.zeros(len(counts[n]), np.int64)
+            full = np.flatnonzero(ngrams.numbers[n] >= 0)
+            place[ngrams.numbers[n][full]] = full
+            context = counts[n - 1][ngrams.numbers[n - 1][place - 1]]
+            shorter = arcs[n - 1][ngrams.numbers[n - 1][place]]
+            arcs.append(0.5 * counts[n] / np.maximum(context, 1) + 0.5 * shorter)
+        #: By length of the context: log10 of the arc to each n-gram, 0 where training lacks the n-gram.
+        self.arcs = [np.log10(self.start).tolist()] + [
+            np.where(count > 0, np.log10(arc), 0.0).tolist() for arc, count in zip(arcs[1:], counts[1:])]
+        self.known = (counts[0] > 0).tolist()
+
+    def walk(self, steps: list[tuple[int, ...]]) -> list[float]:
+        """Log10 probability of each token of a text.
+
+        A step holds, by order, the numbers of the n-grams that end at the token.
+        The state is the number of words before it that form a context.
+        """
+        arcs, known, longest, state, found = self.arcs, self.known, len(self.arcs) - 1, 0, []
+        for step in steps:
+            weight = 0.0
+            while state and not arcs[state][step[state]]:  # the failure arc
+                weight += _HALF
+                state -= 1
+            found.append(weight + arcs[state][step[state]])
+            # The n-gram just read is the next context, without its first word if it is too long.
+            state = min(state + 1, longest) if known[step[0]] else 0
+        return found
+
+
+def _score_block(order: int, parts: int, tokens: int, vocabulary: int,
+                 texts: pa.Table, answers: pa.Table) -> pa.Table:
+    column = texts["text"].combine_chunks().cast(pa.large_string()).fill_null("")
+    ngrams = BlockNgrams(column, order)
+    counts = [np.zeros(len(keys), np.int64) for keys in ngrams.keys]
+    answered = dict(zip(answers["part"].to_pylist(), answers["counts"]))
+    for part, n, places in ngrams.by_part(parts):
+        counts[n][places] = np.frombuffer(answered[part].as_buffer(), np.int64)
+    automaton = BackoffAutomaton(ngrams, counts, tokens, vocabulary)
+    edges = np.concatenate([[0], np.cumsum(ngrams.sizes)]).tolist()
+    scores = [sum(automaton.walk(list(zip(*[numbers[a:b].tolist() for numbers in ngrams.numbers]))))
+              for a, b in zip(edges[:-1], edges[1:])]
+    size, words = len(column), ngrams.numbers[0]
+    return pa.table({
+        "doc_id": texts["doc_id"], "n_tokens": ngrams.sizes,
+        "n_known": np.bincount(ngrams.text, counts[0][words] > 0, minlength=size).astype(np.int64),
+        "base_score": np.bincount(ngrams.text, np.log10(automaton.start)[words], minlength=size),
+        "score": pa.array(scores, pa.float64())})
 
 
 def score_texts(documents: DataFrame, learn: Column, order: int = 3) -> DataFrame:
@@ -214,19 +196,25 @@ def score_texts(documents: DataFrame, learn: Column, order: int = 3) -> DataFram
     """
     spark = documents.sparkSession
     ship_package(spark)
-    tables, words = count_ngrams(documents.filter(learn), order)
-    rows = documents.select(F.monotonically_increasing_id().alias("row"),
-                            F.col("doc_id").cast("long"), "text")
-    scored = materialize(rows.mapInArrow(_score_batches(tables), (
-        "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, "
-        "rare array<long>")), new_run_dir(spark, "scored-texts"))
-    weight = F.log10((F.coalesce("count", F.lit(0)) + 0.5)
-                     / F.lit(tables.tokens + 0.5 * (tables.vocabulary + 1)))
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
-    rare = rare.groupBy("row").agg(F.sum(weight).alias("rare_score"),
-                                   F.count("count").alias("rare_known"))
-    extra = F.coalesce("rare_score", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tables.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + extra).alias("base_score"), (F.col("score") + extra).alias("score"))
+    rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = size // PART_BYTES + 1
+    blocks = materialize(rows.mapInArrow(partial(_send_blocks, order, parts), _BLOCK_SCHEMA),
+                         new_run_dir(spark, "text-blocks"))
+
+    def add(rows: pa.Table) -> pa.Table:
+        return _add_counts(parts, rows)
+
+    sent = blocks.filter("part IS NOT NULL").select("part", "block", "keys", "counts")
+    answers = materialize(sent.groupBy("part").applyInArrow(
+        add, "block long, part int, counts binary, tokens long, vocabulary long"), new_run_dir(spark, "ngram-counts"))
+    tokens, vocabulary = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "vocabulary")]).first()
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        return _score_block(order, parts, tokens, vocabulary, texts, counts)
+
+    texts = blocks.filter("part IS NULL").select("block", "doc_id", "text")
+    scored = texts.groupBy("block").cogroup(answers.select("block", "part", "counts").groupBy("block")).applyInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")
