@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, source string"
@@ -32,3 +34,44 @@ def test_mix_keeps_rows_without_an_id_and_its_shards(spark):
     assert Counter((r.doc_id, r.text, r.source) for r in mix) == Counter(rows)
     shards = [r.shard for r in mix]
     assert shards == sorted(shards) and set(shards) == set(range(16))
+
+
+CLASHING = "doc_id long, text string, source string, n_chars long, row string, shard int, copy string, part int"
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    """Good texts, junk, copies, shared lines, odd rows and columns named like those of the stages."""
+    good, shared = texts(120), "a line that many texts repeat"
+    rows = [(i, f"{text}\n{shared}", "ab"[i % 2], 0, "own", 7, "own", i) for i, text in enumerate(good)]
+    rows += [(200 + i, " ".join(w + "%%%" for w in text.split()), "a", 0, "own", 7, "own", i)
+             for i, text in enumerate(texts(60))]
+    rows += [(None, rows[0][1], "a", 0, None, None, None, None), rows[1], (300, None, None, None, "own", 7, "own", 1)]
+    spark.createDataFrame(rows, CLASHING).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(row[0], int(row[0] < 120), 0) for row in rows[:180]]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    return str(tmp_path)
+
+
+def test_every_stage_keeps_all_columns(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before, docs = docs, stage(spark, docs, folder).cache()
+        assert docs.columns[:8] == before.columns[:8], name
+        assert {tuple(r) for r in docs.select("row", "shard", "copy").distinct().collect()} <= {
+            ("own", 7, "own"), (None, None, None)}
+    ids = {r.doc_id for r in docs.collect()}
+    assert ids <= {*range(120), 300, None} and len(ids) > 60
+    lines = docs.filter("text LIKE '%many texts repeat'").select("doc_id").distinct().count()
+    assert lines <= 1
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    assert "shard_" in encoded.columns and encoded.count() == docs.count()
+
+
+def test_the_whole_run_and_empty_tables(spark, folder):
+    found = corpus_pipeline.run(spark, folder)
+    assert {"doc_id", "ids", "decoded"} <= set(found.columns) and found.count() > 60
+    nothing = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        nothing = stage(spark, nothing, folder)
+        assert nothing.count() == 0, name
