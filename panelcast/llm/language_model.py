@@ -28,12 +28,15 @@ from panelcast.llm.text import byte_blocks, mix64, row_of, text_column, word_has
 from panelcast.session import materialize, new_run_dir, ship_package
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 23
 #: Bytes of text whose n-grams, about, one part counts.
 PART_BYTES = 1 << 24
 _END = np.uint64(0x5851F42D4C957F2D)
 _BLOCK_SCHEMA = "block long, doc_id long, text string, part int, keys binary, counts binary"
 _HALF = float(np.log10(0.5))
+#: Bytes of a hash within its part.  As parts are bounded, two of a part's n-grams
+#: share one about once in 200,000, whatever the size of the corpus.
+_KEY_BYTES = 5
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +46,25 @@ def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
             bounds + np.arange(len(bounds)))
 
 
+def pack(values: np.ndarray, width: int = 8) -> bytes:
+    """The low ``width`` bytes of whole numbers, compressed, after how many there are.
+
+    All lowest bytes come first, then all next ones, so the zeros stand together.
+    """
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: pa.Scalar, width: int = 8) -> np.ndarray:
+    """The numbers that ``pack`` wrote."""
+    buffer = packed.as_buffer()
+    count = int.from_bytes(buffer[:8].to_pybytes(), "little")
+    planes = np.frombuffer(pa.decompress(buffer[8:], count * width, "zstd"), np.uint8).reshape(width, count)
+    values = np.zeros((count, 8), np.uint8)
+    values[:, :width] = planes.T
+    return values.view("<u8")[:, 0]
+
+
 class BlockNgrams:
     """The distinct n-grams of a block of texts, by order.
 
@@ -67,17 +89,19 @@ class BlockNgrams:
             self.keys.append(keys)
             self.numbers.append(numbers)
 
-    def by_part(self, parts: int) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Part, order and places of the n-grams that the part counts; parts hold one order each."""
+    def by_part(self, bits: int) -> Iterator[tuple[int, int, slice]]:
+        """Part, order and places of the n-grams that the part counts.
+
+        The first ``bits`` bits of a hash choose among the parts of an order.
+        """
+        begins = np.arange(1 << bits, dtype=np.uint64) * np.uint64((1 << 64 - bits) % (1 << 64))
         for n, keys in enumerate(self.keys):
-            owner = (keys % np.uint64(parts)).astype(np.int64)
-            places = np.argsort(owner, kind="stable")
-            edges = np.searchsorted(owner[places], np.arange(parts + 1))
+            edges = np.append(np.searchsorted(keys, begins), len(keys))
             for number in np.flatnonzero(np.diff(edges)).tolist():
-                yield n * parts + number, n, places[edges[number]:edges[number + 1]]
+                yield (n << bits) + number, n, slice(edges[number], edges[number + 1])
 
 
-def _send_blocks(order: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_blocks(order: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts with the number of their block, and each block's n-grams by part."""
     schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("text", pa.string()),
                         ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
@@ -92,10 +116,12 @@ def _send_blocks(order: int, parts: int, batches: Iterator[pa.RecordBatch]) -> I
                  **{name: pa.nulls(len(rows), schema.field(name).type) for name in ("part", "keys", "counts")}},
                 schema)
             learn = rows["learn"].to_numpy(zero_copy_only=False).astype(bool)[ngrams.text]
-            counts = [np.bincount(numbers[learn & (numbers >= 0)], minlength=len(keys)).astype(np.uint32)
+            counts = [np.bincount(numbers[learn & (numbers >= 0)], minlength=len(keys))
                       for keys, numbers in zip(ngrams.keys, ngrams.numbers)]
-            sent = [(part, ngrams.keys[n][places].tobytes(), counts[n][places].tobytes())
-                    for part, n, places in ngrams.by_part(parts)]
+            # Sorted hashes are sent as their differences, which are small.
+            short = [(keys << np.uint64(bits)) >> np.uint64(64 - 8 * _KEY_BYTES) for keys in ngrams.keys]
+            sent = [(part, pack(np.diff(short[n][places], prepend=np.uint64(0)), _KEY_BYTES), pack(counts[n][places]))
+                    for part, n, places in ngrams.by_part(bits)]
             if sent:
                 numbers, keys, sums = zip(*sent)
                 yield pa.RecordBatch.from_pydict(
@@ -104,16 +130,16 @@ def _send_blocks(order: int, parts: int, batches: Iterator[pa.RecordBatch]) -> I
             block += 1
 
 
-def _add_counts(parts: int, rows: pa.Table) -> pa.Table:
+def _add_counts(bits: int, rows: pa.Table) -> pa.Table:
     """Each block's n-grams with their counts in all blocks, in the order sent."""
-    keys = [np.frombuffer(value.as_buffer(), np.uint64) for value in rows["keys"]]
-    counts = [np.frombuffer(value.as_buffer(), np.uint32) for value in rows["counts"]]
+    keys = [np.cumsum(unpack(value, _KEY_BYTES)) for value in rows["keys"]]
+    counts = [unpack(value) for value in rows["counts"]]
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(places, np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
     edges = np.cumsum([len(part) for part in keys])[:-1]
-    answers = [part.tobytes() for part in np.split(totals[places], edges)]
+    answers = [pack(part) for part in np.split(totals[places], edges)]
     # The first row of a part of single words also tells how many there are.
-    words, first = rows["part"][0].as_py() < parts, np.arange(len(rows)) == 0
+    words, first = rows["part"][0].as_py() < 1 << bits, np.arange(len(rows)) == 0
     return pa.table({
         "block": rows["block"], "part": rows["part"], "counts": pa.array(answers, pa.binary()),
         "tokens": np.where(first, totals.sum() * words, 0),
@@ -160,14 +186,14 @@ class BackoffAutomaton:
         return found
 
 
-def _score_block(order: int, parts: int, tokens: int, vocabulary: int,
+def _score_block(order: int, bits: int, tokens: int, vocabulary: int,
                  texts: pa.Table, answers: pa.Table) -> pa.Table:
     column = texts["text"].combine_chunks().cast(pa.large_string()).fill_null("")
     ngrams = BlockNgrams(column, order)
     counts = [np.zeros(len(keys), np.int64) for keys in ngrams.keys]
     answered = dict(zip(answers["part"].to_pylist(), answers["counts"]))
-    for part, n, places in ngrams.by_part(parts):
-        counts[n][places] = np.frombuffer(answered[part].as_buffer(), np.int64)
+    for part, n, places in ngrams.by_part(bits):
+        counts[n][places] = unpack(answered[part])
     automaton = BackoffAutomaton(ngrams, counts, tokens, vocabulary)
     edges = np.concatenate([[0], np.cumsum(ngrams.sizes)]).tolist()
     scores = [sum(automaton.walk(list(zip(*[numbers[a:b].tolist() for numbers in ngrams.numbers]))))
@@ -198,12 +224,12 @@ def score_texts(documents: DataFrame, learn: Column, order: int = 3) -> DataFram
     ship_package(spark)
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    parts = size // PART_BYTES + 1
-    blocks = materialize(rows.mapInArrow(partial(_send_blocks, order, parts), _BLOCK_SCHEMA),
+    bits = (size // PART_BYTES).bit_length()
+    blocks = materialize(rows.mapInArrow(partial(_send_blocks, order, bits), _BLOCK_SCHEMA),
                          new_run_dir(spark, "text-blocks"))
 
     def add(rows: pa.Table) -> pa.Table:
-        return _add_counts(parts, rows)
+        return _add_counts(bits, rows)
 
     sent = blocks.filter("part IS NOT NULL").select("part", "block", "keys", "counts")
     answers = materialize(sent.groupBy("part").applyInArrow(
@@ -211,7 +237,7 @@ def score_texts(documents: DataFrame, learn: Column, order: int = 3) -> DataFram
     tokens, vocabulary = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "vocabulary")]).first()
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        return _score_block(order, parts, tokens, vocabulary, texts, counts)
+        return _score_block(order, bits, tokens, vocabulary, texts, counts)
 
     texts = blocks.filter("part IS NULL").select("block", "doc_id", "text")
     scored = texts.groupBy("block").cogroup(answers.select("block", "part", "counts").groupBy("block")).applyInArrow(
