@@ -17,22 +17,19 @@ fixed weights: Jelinek and Mercer, 1980).
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from panelcast.llm.text import byte_blocks, mix64, row_of, text_column, word_hashes
-from panelcast.session import materialize, new_run_dir, ship_package
+from panelcast.session import ship_package
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 1 << 23
 #: Bytes of text whose n-grams, about, one part counts.
 PART_BYTES = 1 << 24
 _END = np.uint64(0x5851F42D4C957F2D)
-_BLOCK_SCHEMA = "block long, doc_id long, text string, part int, keys binary, counts binary"
 _HALF = float(np.log10(0.5))
 #: Bytes of a hash within its part.  As parts are bounded, two of a part's n-grams
 #: share one about once in 200,000, whatever the size of the corpus.
@@ -101,36 +98,33 @@ class BlockNgrams:
                 yield (n << bits) + number, n, slice(edges[number], edges[number + 1])
 
 
-def _send_blocks(order: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts with the number of their block, and each block's n-grams by part."""
-    schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("text", pa.string()),
-                        ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
-    block = TaskContext.get().partitionId() << 32
+def _texts(rows: pa.Table) -> pa.Array:
+    return rows["text"].combine_chunks().cast(pa.large_string()).fill_null("")
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = text_column(batch, "text")
-        for first, last, _, _ in byte_blocks(texts, BLOCK_BYTES):
-            rows = batch.slice(first, last - first)
-            ngrams = BlockNgrams(texts.slice(first, last - first), order)
-            yield pa.RecordBatch.from_pydict(
-                {"block": pa.array([block] * len(rows)), "doc_id": rows["doc_id"], "text": rows["text"],
-                 **{name: pa.nulls(len(rows), schema.field(name).type) for name in ("part", "keys", "counts")}},
-                schema)
-            learn = rows["learn"].to_numpy(zero_copy_only=False).astype(bool)[ngrams.text]
-            counts = [np.bincount(numbers[learn & (numbers >= 0)], minlength=len(keys))
-                      for keys, numbers in zip(ngrams.keys, ngrams.numbers)]
-            # Sorted hashes are sent as their differences, which are small.
-            short = [(keys << np.uint64(bits)) >> np.uint64(64 - 8 * _KEY_BYTES) for keys in ngrams.keys]
-            sent = [(part, pack(np.diff(short[n][places], prepend=np.uint64(0)), _KEY_BYTES), pack(counts[n][places]))
-                    for part, n, places in ngrams.by_part(bits)]
-            if sent:
-                numbers, keys, sums = zip(*sent)
-                yield pa.RecordBatch.from_pydict(
-                    {"block": [block] * len(sent), "doc_id": [None] * len(sent), "text": [None] * len(sent),
-                     "part": numbers, "keys": keys, "counts": sums}, schema)
-            block += 1
-
-
-def _add_counts(bits: int, rows: pa.Table) -> pa.Table:
+        for _, _, data, offsets in byte_blocks(text_column(batch, "text"), BLOCK_BYTES):
+            words, counts = np.unique(token_hashes(data, offsets)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
+
+
+def _send_block(order: int, bits: int, rows: pa.Table) -> pa.Table:
+    """The n-grams of a block with their training counts, a row for each part."""
+    ngrams = BlockNgrams(_texts(rows), order)
+    learn = rows["learn"].to_numpy()[ngrams.text]
+    counts = [np.bincount(numbers[learn & (numbers >= 0)], minlength=len(keys))
+              for keys, numbers in zip(ngrams.keys, ngrams.numbers)]
+    # Sorted hashes are sent as their differences, which are small.
+    short = [(keys << np.uint64(bits)) >> np.uint64(64 - 8 * _KEY_BYTES) for keys in ngrams.keys]
+    parts, keys, sums = zip(*[
+        (part, pack(np.diff(short[n][places], prepend=np.uint64(0)), _KEY_BYTES), pack(counts[n][places]))
+        for part, n, places in ngrams.by_part(bits)])
+    return pa.table({"block": [rows["block"][0].as_py()] * len(parts), "part": pa.array(parts, pa.int32()),
+                     "keys": pa.array(keys, pa.binary()), "counts": pa.array(sums, pa.binary())})
+
+
+def _add_counts(rows: pa.Table) -> pa.Table:
     """Each block's n-grams with their counts in all blocks, in the order sent."""
     keys = [np.cumsum(unpack(value, _KEY_BYTES)) for value in rows["keys"]]
     counts = [unpack(value) for value in rows["counts"]]
@@ -138,12 +132,7 @@ def _add_counts(bits: int, rows: pa.Table) -> pa.Table:
     totals = np.bincount(places, np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
     edges = np.cumsum([len(part) for part in keys])[:-1]
     answers = [pack(part) for part in np.split(totals[places], edges)]
-    # The first row of a part of single words also tells how many there are.
-    words, first = rows["part"][0].as_py() < 1 << bits, np.arange(len(rows)) == 0
-    return pa.table({
-        "block": rows["block"], "part": rows["part"], "counts": pa.array(answers, pa.binary()),
-        "tokens": np.where(first, totals.sum() * words, 0),
-        "vocabulary": np.where(first, np.count_nonzero(totals) * words, 0)})
+    return pa.table({"block": rows["block"], "part": rows["part"], "counts": pa.array(answers, pa.binary())})
 
 
 class BackoffAutomaton:
@@ -188,7 +177,7 @@ class BackoffAutomaton:
 
 def _score_block(order: int, bits: int, tokens: int, vocabulary: int,
                  texts: pa.Table, answers: pa.Table) -> pa.Table:
-    column = texts["text"].combine_chunks().cast(pa.large_string()).fill_null("")
+    column = _texts(texts)
     ngrams = BlockNgrams(column, order)
     counts = [np.zeros(len(keys), np.int64) for keys in ngrams.keys]
     answered = dict(zip(answers["part"].to_pylist(), answers["counts"]))
@@ -225,22 +214,22 @@ def score_texts(documents: DataFrame, learn: Column, order: int = 3) -> DataFram
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = (size // PART_BYTES).bit_length()
-    blocks = materialize(rows.mapInArrow(partial(_send_blocks, order, bits), _BLOCK_SCHEMA),
-                         new_run_dir(spark, "text-blocks"))
-
-    def add(rows: pa.Table) -> pa.Table:
-        return _add_counts(bits, rows)
+    words = rows.filter("learn").select("text").mapInArrow(_count_words, "word long, count long")
+    tokens, vocabulary = words.groupBy("word").agg(F.sum("count").alias("count")).agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
-    sent = blocks.filter("part IS NOT NULL").select("part", "block", "keys", "counts")
-    answers = materialize(sent.groupBy("part").applyInArrow(
-        add, "block long, part int, counts binary, tokens long, vocabulary long"), new_run_dir(spark, "ngram-counts"))
-    tokens, vocabulary = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "vocabulary")]).first()
+    def send(block: pa.Table) -> pa.Table:
+        return _send_block(order, bits, block)
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(order, bits, tokens, vocabulary, texts, counts)
 
-    texts = blocks.filter("part IS NULL").select("block", "doc_id", "text")
-    scored = texts.groupBy("block").cogroup(answers.select("block", "part", "counts").groupBy("block")).applyInArrow(
+    # Both uses of the blocks read the same shuffle of the texts.
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1))
+    blocks = rows.withColumn("block", block).groupBy("block")
+    counts = blocks.applyInArrow(send, "block long, part int, keys binary, counts binary").groupBy(
+        "part").applyInArrow(_add_counts, "block long, part int, counts binary")
+    scored = blocks.cogroup(counts.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
