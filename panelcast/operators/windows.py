@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import EPS
+from panelcast.operators.ranking import number_in_order
 
 
 def series_window(keys: Sequence[str], order: str = "period"):
@@ -87,13 +88,11 @@ def encode_categories(series: DataFrame, key: str = "category") -> DataFrame:
     """``category, category_index, width``: 0-based positions in ascending
     binary order, no level dropped.
 
-    Runs over the distinct categories only, so the single-partition ranking
-    sees one row per category, not the series rows.
+    The distinct keys are numbered range by range, so no task sees them all.
     """
     distinct = series.select(key).filter(F.col(key).isNotNull()).distinct()
-    ranked = distinct.select(
-        key, (F.row_number().over(Window.orderBy(key)) - 1).cast("int").alias("category_index"))
-    return ranked.withColumn("width", F.count(F.lit(1)).over(Window.partitionBy()).cast("int"))
+    ranked = number_in_order(distinct, [key], "category_index", first=0)
+    return ranked.select(key, F.col("category_index").cast("int"), F.lit(ranked.count()).alias("width"))
 
 
 def sequence_windows(series: DataFrame, n: int = 3, key: str = "category",
