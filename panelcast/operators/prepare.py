@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.numbers import strict_number
-from panelcast.sources.wide import normalize_columns, period_columns
+from panelcast.sources.wide import PeriodColumn, normalize_columns, period_columns
 
 ID_COLUMNS = ["entity", "category", "declared_total"]
 
@@ -27,20 +27,27 @@ def _as_double(df: DataFrame, name: str):
     return F.col(name).cast("double")
 
 
+def period_cells(df: DataFrame, periods: Sequence[PeriodColumn]) -> Column:
+    """An array of (``period_label``, ``period``, ``value``), one per period column."""
+    return F.array(*[
+        F.struct(F.lit(p.label).alias("period_label"), F.lit(p.period).alias("period"),
+                 _as_double(df, p.name).alias("value"))
+        for p in periods])
+
+
+def identifiers(df: DataFrame) -> list[Column]:
+    """``ID_COLUMNS`` of a wide table with normal column names."""
+    return [F.col("entity").cast("string").alias("entity"),
+            F.col("category").cast("string").alias("category"),
+            _as_double(df, "declared_total").alias("declared_total")]
+
+
 def _melt(wide: DataFrame) -> DataFrame:
     df = normalize_columns(wide)
     periods = period_columns(df.columns)
     if not periods:
         raise ValueError("no period columns found")
-    cells = F.array(*[
-        F.struct(F.lit(p.label).alias("period_label"), F.lit(p.period).alias("period"),
-                 _as_double(df, p.name).alias("value"))
-        for p in periods])
-    return df.select(
-        F.col("entity").cast("string").alias("entity"),
-        F.col("category").cast("string").alias("category"),
-        _as_double(df, "declared_total").alias("declared_total"),
-        F.inline(cells))
+    return df.select(*identifiers(df), F.inline(period_cells(df, periods)))
 
 
 def unpivot_periods(wide: DataFrame) -> DataFrame:
