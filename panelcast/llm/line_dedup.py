@@ -22,9 +22,6 @@ from panelcast.session import materialize, new_run_dir, ship_package
 MIN_CHARS = 10
 #: Lines that one shard answers for, about.
 SHARD_LINES = 1 << 18
-#: A line with more than this share of all lines is looked up by a broadcast
-#: join instead, so that it does not fill a shard.  There are at most 1,000.
-HOT_SHARE = 0.001
 
 
 def line_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,19 +85,25 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     ship_package(spark)
     lines = materialize(documents.select("doc_id", "row", "text").mapInArrow(
         _lines_of, "doc_id long, row long, number int, line long"), new_run_dir(spark, "lines"))
-    total = lines.count()
+    shard = F.pmod("line", F.lit(lines.count() // SHARD_LINES + 1)).alias("shard")
     repeated = lines.groupBy("line").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"),
         F.count(F.lit(1)).alias("count")).filter("owner < last").drop("last")
     repeated = materialize(repeated, new_run_dir(spark, "repeated-lines"))
-    hot = repeated.filter(F.col("count") > HOT_SHARE * total)
-    hot_drops = lines.join(F.broadcast(hot), "line").filter("doc_id <> owner").select("row", "number")
-    shard = F.pmod("line", F.lit(total // SHARD_LINES + 1)).alias("shard")
-    cold = lines.join(F.broadcast(hot.select("line")), "line", "left_anti").select("*", shard)
-    index = repeated.filter(F.col("count") <= HOT_SHARE * total).select("*", shard)
-    drops = cold.groupBy("shard").cogroup(index.groupBy("shard")).applyInArrow(
+    # A very common line overfills its shard: the shard's lines are then dealt to
+    # several tasks, each with the whole index of the shard.  Such shards are few,
+    # at most one for every 2 * SHARD_LINES lines.
+    sizes = lines.groupBy(shard).agg(F.count(F.lit(1)).alias("size"))
+    split = F.broadcast(materialize(sizes.filter(F.col("size") > 2 * SHARD_LINES).select(
+        "shard", F.ceil(F.col("size") / SHARD_LINES).cast("int").alias("portions")),
+        new_run_dir(spark, "split-shards")))
+    portions = F.coalesce("portions", F.lit(1))
+    probes = lines.select("*", shard).join(split, "shard", "left").withColumn(
+        "portion", F.pmod(F.xxhash64("row", "number"), portions).cast("int")).drop("portions")
+    index = repeated.select("*", shard).join(split, "shard", "left").withColumn(
+        "portion", F.explode(F.sequence(F.lit(0), portions - 1))).drop("portions")
+    return probes.groupBy("shard", "portion").cogroup(index.groupBy("shard", "portion")).applyInArrow(
         _probe, "row long, number int")
-    return drops.union(hot_drops)
 
 
 def drop_repeated_lines(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
