@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 #: Elements that do not break a block of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label
-mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr math semantics annotation
+mi mn mo ms mtext mrow mfrac msqrt mroot mstyle mpadded msub msup msubsup munder mover munderover""".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of the page.
-HIDDEN = frozenset("""script style head title noscript template svg math object iframe canvas select
-button textarea option datalist""".split())
+HIDDEN = frozenset("""script style head title noscript template svg annotation object iframe canvas
+select button textarea option datalist""".split())
 #: Start tags that end an open element of the given kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -115,6 +117,10 @@ class Page(HTMLParser):
             if begin[node] >= 0 and (begin[parent] < 0 or begin[node] < begin[parent]):
                 begin[parent] = begin[node]
         around, inside = [0] * count, [0] * count
+        order, kinds = [0] * count, [Counter(self.tags[b] for b in group) for group in children]
+        for group in children:
+            for i, node in enumerate(group):
+                order[node] = i
         rows = []
         for node in range(count):
             parent, tag = max(self.parents[node], 0), self.tags[node]
@@ -122,16 +128,15 @@ class Page(HTMLParser):
             is_around = bool(self.tokens[node] & AROUND) or tag in ("nav", "footer", "aside", "form")
             is_inside = bool(self.tokens[node] & INSIDE) or tag in ("article", "main")
             around[node], inside[node] = around[parent] + is_around, inside[parent] + is_inside
-            brothers = children[parent] if node else [node]
+            brothers = len(children[parent]) if node else 1
             size = max(chars[node], 1)
             rows.append([float(tag in kind) for kind in TAG_KINDS] + [
                 float(len(self.tokens[node] & AROUND)), float(len(self.tokens[node] & INSIDE)),
                 float(around[node]), float(inside[node]), float(depth[node]),
                 math.log1p(chars[node]), math.log1p(own[node]), chars[node] / max(total, 1),
                 links[node] / size, marks[node] / size, math.log1p(chars[node] / nodes[node]),
-                math.log(nodes[node]), max(begin[node], 0) / max(total, 1), float(len(brothers)),
-                brothers.index(node) / len(brothers) if len(brothers) < 1000 else 0.5,
-                sum(self.tags[b] == tag for b in brothers[:1000]) / min(len(brothers), 1000),
+                math.log(nodes[node]), max(begin[node], 0) / max(total, 1), float(brothers),
+                order[node] / brothers, kinds[parent][tag] / brothers if node else 1.0,
                 chars[node] / max(chars[parent], 1)])
         return rows
 
