@@ -59,10 +59,11 @@ def _signature(terms: Column, level: Column) -> Column:
 
 
 def _fingerprint(terms: Column) -> Column:
-    """``level`` and the ``hashes`` of the subsets at that level and the next."""
+    """A hash of the ``whole`` sorted terms, ``level``, and the ``hashes`` of the
+    subsets at that level and the next, which serve to compare texts."""
     def hashes(terms: Column) -> Column:
         level = F.floor(F.log2(F.greatest(F.size(terms) * 2.0 / SUBSETS, F.lit(1.0)))).cast("int")
-        return F.struct(level.alias("level"), F.concat(
+        return F.struct(F.xxhash64(terms).alias("whole"), level.alias("level"), F.concat(
             _signature(terms, level), _signature(terms, level + 1)).alias("hashes"))
 
     return _let(F.sort_array(terms), hashes)
@@ -70,7 +71,8 @@ def _fingerprint(terms: Column) -> Column:
 
 def _as_text(fingerprint: Column) -> Column:
     digits = F.transform(fingerprint["hashes"], lambda x: F.lower(F.lpad(F.hex(x), 4, "0")))
-    return F.concat(F.lpad(F.hex(fingerprint["level"]), 2, "0"), F.array_join(digits, ""))
+    return F.concat(F.lower(F.lpad(F.hex(fingerprint["whole"]), 16, "0")),
+                    F.lpad(F.hex(fingerprint["level"]), 2, "0"), F.array_join(digits, ""))
 
 
 def likeness(one: Column, other: Column) -> Column:
