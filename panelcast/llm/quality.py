@@ -21,6 +21,8 @@ from panelcast.session import ship_package
 BUCKETS = 1 << 20
 #: Runs of three bytes have their own 2**RUN_BITS buckets in the upper half.
 RUN_BITS = 15
+#: Texts of a block, each of which takes 2**RUN_BITS bytes while its runs are found.
+BLOCK_TEXTS = 1000
 #: Every fifth document by checksum of its id is held out from training.
 FOLDS = 5
 #: Labelled documents that a fit uses at most, chosen by hash of the id.
@@ -66,7 +68,7 @@ class QualityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Scores from 0 to 1, higher for better texts."""
         margins = np.zeros(len(texts))
-        for first, last, data, offsets in byte_blocks(texts):
+        for first, last, data, offsets in byte_blocks(texts, most=BLOCK_TEXTS):
             text, bucket = indicators(data, offsets)
             margins[first:last] = _margins(self.weights, text, bucket, last - first)
         return 1 / (1 + np.exp(-np.clip(self.scale * margins + self.offset, -30, 30)))
@@ -131,7 +133,8 @@ def fit_scale(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 def _indicator_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, last, data, offsets in byte_blocks(text_column(batch, "text")):
+        for first, last, data, offsets in byte_blocks(
+                text_column(batch, "text"), most=BLOCK_TEXTS):
             text, bucket = indicators(data, offsets)
             order = np.lexsort((bucket, text))
             text, bucket = text[order], bucket[order]

@@ -60,13 +60,14 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return column.fill_null("")
 
 
-def byte_blocks(texts: pa.Array,
-                limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def byte_blocks(texts: pa.Array, limit: int = BLOCK_BYTES,
+                most: int = 1 << 31) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into blocks of whole texts.
 
     Yields ``(first, last, data, offsets)``: the texts ``first..last-1``, their
     UTF-8 bytes, and where each text begins (one more offset than texts).  A
-    text longer than ``limit`` bytes makes a block of its own.
+    text longer than ``limit`` bytes makes a block of its own, and no block has
+    more than ``most`` texts.
     """
     _, offset_buffer, data_buffer = texts.buffers()
     count = len(texts)
@@ -77,7 +78,7 @@ def byte_blocks(texts: pa.Array,
     first = 0
     while first < count:
         last = int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1
-        last = min(max(last, first + 1), count)
+        last = min(max(last, first + 1), first + most, count)
         yield (first, last, data[offsets[first]:offsets[last]],
                offsets[first:last + 1] - offsets[first])
         first = last
