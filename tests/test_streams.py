@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from panelcast.plans import jobs
 from panelcast.sources.uploads import parse_uploads
 from panelcast.streaming.requests import classify_requests, triage_stream
 from panelcast.streaming.uploads import intake_stream, read_intake
@@ -65,3 +66,15 @@ def test_intake_stream_matches_batch_and_resumes(spark):
     batch_obs, batch_rejected = parse_uploads(files)
     assert sorted(map(tuple, accepted.collect())) == sorted(map(tuple, batch_obs.collect()))
     assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, batch_rejected.collect()))
+
+
+def test_triage_reads_a_table_of_many_files(spark):
+    data = tempfile.mkdtemp(prefix="req-table-")
+    # Made-up dashboard requests, stored as a folder of files.
+    rows = [(1, "arima", 2030, 0), (2, "lstm", 1995, 0), (3, "ets", 1995, 0), (1, "arima", 2030, 0)]
+    _requests(spark, rows).repartition(3).write.parquet(os.path.join(data, "forecast_requests.parquet"))
+    spark.createDataFrame([("Avoria", "Highland", 3.0, 1.0, 2.0)], (
+        "country string, coffee_type string, total_domestic_consumption double, s1990_91 double, "
+        "s1999_00 double")).write.parquet(os.path.join(data, "consumption_wide.parquet"))
+    got = {r.request_id: r.status for r in jobs.request_triage_stream(spark, data).collect()}
+    assert got == {1: "future", 2: "past", 3: "unknown_model"}
