@@ -78,3 +78,12 @@ def test_triage_reads_a_table_of_many_files(spark):
         "s1999_00 double")).write.parquet(os.path.join(data, "consumption_wide.parquet"))
     got = {r.request_id: r.status for r in jobs.request_triage_stream(spark, data).collect()}
     assert got == {1: "future", 2: "past", 3: "unknown_model"}
+
+
+def test_intake_reads_a_table_of_many_files(spark):
+    data = tempfile.mkdtemp(prefix="up-table-")
+    files = spark.createDataFrame(FILES, "file_id long, path string, content binary")
+    files.repartition(3).write.parquet(os.path.join(data, "upload_files.parquet"))
+    expected, _ = parse_uploads(files)
+    got = jobs.upload_intake_stream(spark, data)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
