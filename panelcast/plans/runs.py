@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from panelcast.models import arima, gbt, lstm, store
 from panelcast.operators import diagnostics as diag, evaluate as ev
 from panelcast.operators import profile as prof, series as ser, tuning
+from panelcast.operators.prepare import combine_rows
 from panelcast.plans.jobs import CV_H, CV_N, HOSTED_MODEL
 from panelcast.plans.journal import Journal, inputs_key
 from panelcast.plans.models import LSTM_GRID, TREE_GRID
@@ -61,7 +62,7 @@ def _runs_dir(spark: SparkSession) -> str:
 def run_steps(run: Journal, panel: Panel, tree_grid: Sequence[gbt.TreeParams],
               lstm_grid: Sequence[lstm.LstmParams]) -> DataFrame:
     """All steps of a run; those that the journal holds are only read."""
-    sums = run.table("sums", lambda: prof.period_sums(panel.obs))
+    sums = run.table("sums", lambda: combine_rows(panel.wide))
     series = run.table("series", lambda: ser.category_series(sums))
     cutoff = ser.cutoff_value(series, panel.horizon)
     folds = tuning.usable_folds(series, cutoff, CV_H, CV_N)

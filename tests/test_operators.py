@@ -14,7 +14,7 @@ from panelcast.operators import profile as prof
 from panelcast.operators import series as ser
 from panelcast.operators import tuning
 from panelcast.operators import windows as win
-from panelcast.operators.prepare import (canonicalize_entities, filter_categories,
+from panelcast.operators.prepare import (canonicalize_entities, combine_rows, filter_categories,
                                          load_observations, unpivot_periods)
 from panelcast.sources.wide import normalize_columns
 
@@ -72,6 +72,15 @@ def test_entity_shares(dirty_wide):
     assert got[("North", "B")] == approx(0.25)
 
 
+def test_wide_rows_and_observations_give_equal_sums(dirty_wide):
+    wide = normalize_columns(dirty_wide.union(dirty_wide))
+    obs, combined = load_observations(wide), combine_rows(wide)
+    assert combined.count() == 3
+    for of in (ser.category_series, prof.entity_category_share, prof.entity_profile,
+               prof.entity_category_period_totals):
+        assert sorted(of(combined).collect()) == sorted(of(obs).collect()) == sorted(of(wide).collect())
+
+
 def test_missing_identifier_is_named(spark):
     df = spark.createDataFrame([("x", 1.0)], ["Country", "1990/91"])
     with pytest.raises(ValueError, match="Coffee type"):
