@@ -12,6 +12,7 @@ from panelcast.plans import jobs
 @pytest.mark.parametrize("job", [
     jobs.entity_profile,
     jobs.context_records,
+    jobs.entity_category_period_totals,
 ])
 def test_no_group_per_entity_and_period(spark, tiny, job):
     plan = job(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
