@@ -13,6 +13,7 @@ from panelcast.plans import jobs
     jobs.entity_profile,
     jobs.context_records,
     jobs.entity_category_period_totals,
+    jobs.entity_series_diagnostics,
 ])
 def test_no_group_per_entity_and_period(spark, tiny, job):
     plan = job(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
