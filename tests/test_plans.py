@@ -12,6 +12,7 @@ from panelcast.plans import jobs
 @pytest.mark.parametrize("job", [
     jobs.entity_profile,
     jobs.context_records,
+    jobs.approx_variation_quantiles,
     jobs.entity_category_period_totals,
     jobs.entity_series_diagnostics,
 ])
