@@ -13,6 +13,7 @@ from panelcast.plans import jobs
     jobs.entity_profile,
     jobs.context_records,
     jobs.approx_variation_quantiles,
+    jobs.entity_baseline_metrics,
     jobs.entity_category_period_totals,
     jobs.entity_series_diagnostics,
 ])
