@@ -51,7 +51,7 @@ def complete_late_season(spark: SparkSession, data_dir: str) -> DataFrame:
     The category series are written with the estimates in place of the sums so far.
     """
     panel = Panel(spark, data_dir)
-    totals = materialize(entity_category_period_totals(panel.canonical_obs), panel.path("totals"))
+    totals = materialize(entity_category_period_totals(panel.canonical_wide), panel.path("totals"))
     last = totals.agg(F.max("period")).first()[0]
     if last is None:
         raise ValueError("no observations: there is no last season")
