@@ -13,7 +13,7 @@ from panelcast.functions.labels import period_label
 from panelcast.models import arima, gbt, lstm
 from panelcast.models import lstm_kernel as K
 from panelcast.models import store
-from panelcast.models.arima_kernel import fit_series
+from panelcast.models.arima_kernel import _grid_neg_loglik, _neg_loglik, fit_series
 from panelcast.operators.windows import supervised_features
 from panelcast.plans import storage
 
@@ -46,6 +46,15 @@ def test_arima_recovers_coefficients():
     assert out["sigma2"] == pytest.approx(1.0, rel=0.1)
 
 
+def test_grid_likelihood_equals_the_recursion():
+    rng = np.random.default_rng(5)
+    z, sizes = rng.normal(size=(3, 12)), np.array([12, 7, 5])
+    valid = np.arange(12) < sizes[:, None]
+    phi, theta = np.tanh(rng.normal(size=(3, 4))), np.tanh(rng.normal(size=(3, 4)))
+    plain = _neg_loglik(z, valid, np.repeat(phi, 4, axis=1), np.tile(theta, (1, 4)))
+    assert _grid_neg_loglik(np.where(valid, z, 0.0), sizes, phi, theta) == pytest.approx(plain, abs=1e-9)
+
+
 def test_arima_first_predictions():
     out = fit_series(np.array([5.0, 7.0, 6.0, 9.0, 8.0]))
     assert out["fitted"][0] == 0.0 and out["fitted"][1] == 5.0
