@@ -13,7 +13,7 @@ from panelcast.models.intervals import forecast_intervals as intervals_of, inter
 from panelcast.operators import upkeep
 from panelcast.operators.profile import entity_category_period_totals
 from panelcast.plans.panel import Panel
-from panelcast.session import materialize
+from panelcast.session import materialize, write_parts
 from panelcast.sources.tables import balanced
 from panelcast.sources.uploads import parse_uploads
 
@@ -28,7 +28,7 @@ def quarantine_unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = Panel(spark, data_dir)
     checked = upkeep.check_units(panel.wide).withColumn(
         "outcome", F.when(F.col("ratio").isNull(), "sound").otherwise("quarantined"))
-    checked.write.partitionBy("outcome").mode("errorifexists").parquet(panel.path("checked-units"))
+    write_parts(checked, panel.path("checked-units"), "outcome", 2)
     written = spark.read.schema(checked.schema).parquet(panel.path("checked-units"))
     return written.filter("outcome = 'quarantined'").select(
         "entity", "category", "period", "value", "neighbour", "ratio")

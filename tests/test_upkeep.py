@@ -15,6 +15,7 @@ from panelcast.models.arima_kernel import fit_series
 from panelcast.models.intervals import error_deviation, forecast_intervals, interval_coverage
 from panelcast.operators import upkeep
 from panelcast.plans import jobs, upkeep as upkeep_jobs, upkeep_sql
+from panelcast.session import write_parts
 from tests.compare import assert_same_rows, duckdb_rows
 
 WIDE = ("country string, coffee_type string, total_domestic_consumption double, "
@@ -55,6 +56,14 @@ def test_quarantine_and_sound_rows_are_all_observations(spark, odd):
         map(repr, every.select(columns).collect()))
 
 
+def test_parts_are_written_without_a_sort(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "if(id % 7 = 0, 'odd', 'sound') AS kind").coalesce(1)
+    write_parts(rows, str(tmp_path / "parts"), "kind", 2)
+    sound = spark.read.parquet(str(tmp_path / "parts" / "kind=sound"))
+    assert [row.id for row in sound.collect()] == [i for i in range(100) if i % 7]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_newest_figure_wins(spark):
     key = "entity string, category string, period int, value double"
     panel = spark.createDataFrame([
