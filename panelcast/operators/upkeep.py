@@ -55,7 +55,8 @@ def check_units(wide: DataFrame, least_ratio: float = UNIT_RATIO) -> DataFrame:
 def merge_figures(obs: DataFrame, uploaded: DataFrame, files: DataFrame) -> DataFrame:
     """The panel with the newest figure of every entity, category and period.
 
-    ``obs`` is the panel, ``uploaded`` holds observations with a ``file_id`` and
+    ``obs`` is the panel, as observations or as a wide table with normal column
+    names, ``uploaded`` holds observations with a ``file_id`` and
     ``files`` tells when each was received (``received_at``).  A source's
     figure is the sum of its rows.  The file received last wins, of equals the
     one with the larger id, and any file wins over the panel.  Returns the

@@ -16,6 +16,7 @@ from panelcast.plans.panel import Panel
 from panelcast.session import materialize, write_parts
 from panelcast.sources.tables import balanced
 from panelcast.sources.uploads import parse_uploads
+from panelcast.sources.wide import normalize_columns
 
 PRICE_STEPS = 8
 
@@ -42,7 +43,7 @@ def merge_uploads_into_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = Panel(spark, data_dir)
     files = panel.table("upload_files")
     uploaded, _ = parse_uploads(balanced(files), panel.path("uploads"))
-    return materialize(upkeep.merge_figures(panel.obs, uploaded, files), panel.path("merged-panel"))
+    return materialize(upkeep.merge_figures(normalize_columns(panel.wide), uploaded, files), panel.path("merged-panel"))
 
 
 def complete_late_season(spark: SparkSession, data_dir: str) -> DataFrame:

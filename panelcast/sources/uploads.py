@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import strict_number
-from panelcast.session import ship_package
+from panelcast.session import ship_package, write_parts
 from panelcast.sources.wide import IDENTIFIERS, period_columns
 from panelcast.sources.xlsx import read_first_sheet
 
@@ -181,6 +181,6 @@ def parse_uploads(files: DataFrame, path: str | None = None) -> tuple[DataFrame,
     """
     rows = decode_uploads(files)
     if path:
-        rows.write.partitionBy("outcome").mode("errorifexists").parquet(path)
+        write_parts(rows, path, "outcome", 2)
         rows = files.sparkSession.read.schema(rows.schema).parquet(path)
     return by_outcome(rows)

@@ -16,6 +16,7 @@ from panelcast.models.intervals import error_deviation, forecast_intervals, inte
 from panelcast.operators import upkeep
 from panelcast.plans import jobs, upkeep as upkeep_jobs, upkeep_sql
 from panelcast.session import write_parts
+from panelcast.sources.wide import normalize_columns
 from tests.compare import assert_same_rows, duckdb_rows
 
 WIDE = ("country string, coffee_type string, total_domestic_consumption double, "
@@ -82,6 +83,17 @@ def test_newest_figure_wins(spark):
     assert upkeep.merge_figures(panel, uploaded.limit(0), files).filter("file_id IS NOT NULL").count() == 0
 
 
+def test_wide_panel_is_merged_as_its_observations_are(spark):
+    wide = spark.createDataFrame([("A", "x", 2.0, None, 1.0, 3.0, float("nan")),
+                                  ("A", "x", 2.0, 5.0, None, 3.0, None)], WIDE)
+    wide = normalize_columns(wide)
+    uploaded = spark.createDataFrame([(1, "A", "x", 1991, 10.0)], (
+        "file_id long, entity string, category string, period int, value double"))
+    files = spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "file_id long, received_at timestamp")
+    assert {tuple(row) for row in upkeep.merge_figures(wide, uploaded, files).collect()} == {
+        ("A", "x", 1990, 1.0, None, 1.0), ("A", "x", 1991, 10.0, 1, 6.0), ("A", "x", 1992, 5.0, None, 5.0)}
+
+
 def test_merged_panel_of_the_tables(spark, tiny):
     merged = upkeep_jobs.merge_uploads_into_panel(spark, tiny)
     known = jobs.load_observations(spark, tiny).filter("category IS NOT NULL").groupBy(
