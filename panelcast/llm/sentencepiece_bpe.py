@@ -29,8 +29,6 @@ SPACE_MARK = "▁"
 REMEMBERED, REMEMBERED_PIECES = 400_000, 4_000_000
 #: Longer units, such as texts without spaces, are encoded one by one.
 LONG_UNIT = 200
-#: Words of each Arrow batch that the library encodes as well, as a check.
-CHECKED = 50
 _NO_MERGE = np.int64(1) << 62
 
 
@@ -240,13 +238,18 @@ class Encoder:
         return np.insert(body, marks, ends), bounds + 2 * np.arange(len(bounds))
 
     def check(self, texts: list[str]) -> None:
-        """Raise an error unless the library gives the same ids and texts."""
+        """Encode and decode the texts and ``compare`` the results."""
         ids, bounds = self.encode(texts)
-        for i, text in enumerate(texts):
-            own = ids[bounds[i]:bounds[i + 1]].tolist()
-            if (own != self.library.encode(text, add_bos=True, add_eos=True)
-                    or self.decode(ids[bounds[i]:bounds[i + 1]]) != self.library.decode(own)):
-                raise RuntimeError(f"encoding differs from the library's for {text!r}")
+        self.compare(texts, ids, bounds, [
+            self.decode_bytes(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])])
+
+    def compare(self, texts: list[str], ids: np.ndarray, bounds: np.ndarray, decoded: list[bytes]) -> None:
+        """Raise an error unless the library gives the same ids and decoded texts."""
+        expected = self.library.encode(texts, add_bos=True, add_eos=True)
+        for i, (text, wanted, back) in enumerate(zip(texts, expected, self.library.decode(expected))):
+            if (ids[bounds[i]:bounds[i + 1]].tolist() != wanted
+                    or decoded[i].decode("utf-8", "replace") != back):
+                raise RuntimeError(f"encoding differs from the library's for {text[:200]!r}")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of one sequence of ids, without its leading space."""
@@ -270,8 +273,8 @@ def encode_documents(documents: DataFrame, model_file: str, digests: bool = Fals
     With ``digests``, instead of the two: ``n_tokens``, ``ids_sha256`` (of the ids as
     little-endian unsigned 32-bit integers) and ``decoded_sha256`` (of UTF-8).
     ``model_file`` is read where this function is called and sent to the tasks.
-    In every Arrow batch the library encodes and decodes some of the texts'
-    words too, and a difference stops the job.
+    The library encodes and decodes every whole text too, and a difference stops
+    the job.
 
     A null text is encoded as an empty one, which has only the two marks.
     Repeated rows are returned as often as they occur; an empty table gives an
@@ -302,9 +305,8 @@ def encode_documents(documents: DataFrame, model_file: str, digests: bool = Fals
             for first in range(0, len(column), 256):
                 texts = column.slice(first, 256).to_pylist()
                 ids, bounds = encoder.encode(texts)
-                if first == 0:
-                    encoder.check([word for text in texts for word in text[:4000].split()][:CHECKED])
                 decoded = [encoder.decode_bytes(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+                encoder.compare(texts, ids, bounds, decoded)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(name).slice(first, len(texts)) for name in ["doc_id", *carry]),
                      *(digest if digests else full)(ids, bounds, decoded)], ["doc_id", *carry, *names])

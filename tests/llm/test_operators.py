@@ -167,6 +167,17 @@ def test_encoding_equals_the_library(documents, rows):
         ("ab1é語😀.", 3000), ("etaoinshr", 201), ("=", 5000), ("語", 700))])
 
 
+def test_a_difference_late_in_a_text_is_found():
+    encoder = sentencepiece_bpe.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [sentence(2000) + "\n  end", ""]
+    ids, bounds = encoder.encode(texts)
+    decoded = [encoder.decode_bytes(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    encoder.compare(texts, ids, bounds, decoded)
+    ids[bounds[1] - 2] += 1
+    with pytest.raises(RuntimeError, match="differs"):
+        encoder.compare(texts, ids, bounds, decoded)
+
+
 def test_long_units_take_little_more_than_linear_time():
     encoder = sentencepiece_bpe.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     begin = time.monotonic()
