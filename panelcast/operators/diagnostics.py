@@ -1,7 +1,8 @@
 """Why a series is hard to forecast: seven statistics per series.
 
-One window pass adds the previous value and the previous change; one
-grouped aggregate then computes all statistics.  The same code serves the
+One window pass adds the previous value and the previous change, unless the
+series come with their earlier values (``value_1``, ``value_2``); one grouped
+aggregate then computes all statistics.  The same code serves the
 category series and the entity x category panel; only ``keys`` differ.
 """
 
@@ -20,9 +21,11 @@ DIAGNOSTIC_COLUMNS = ["mean_value", "std_value", "coef_variation", "mean_abs_cha
 
 
 def _with_changes(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    w = series_window(keys)
-    prev = F.lag(value, 1).over(w)
-    prev2 = F.lag(value, 2).over(w)
+    if f"{value}_2" in series.columns:
+        prev, prev2 = F.col(f"{value}_1"), F.col(f"{value}_2")
+    else:
+        w = series_window(keys)
+        prev, prev2 = F.lag(value, 1).over(w), F.lag(value, 2).over(w)
     return series.select(
         *keys, F.col(value).alias("_y"), prev.alias("_prev"),
         (F.col(value) - prev).alias("_d"), (prev - prev2).alias("_prev_d"))

@@ -81,6 +81,17 @@ def test_wide_rows_and_observations_give_equal_sums(dirty_wide):
         assert sorted(of(combined).collect()) == sorted(of(obs).collect()) == sorted(of(wide).collect())
 
 
+def test_earlier_totals_skip_missing_periods(dirty_wide):
+    wide = normalize_columns(dirty_wide.union(dirty_wide))
+    for table in (wide, load_observations(wide)):
+        totals = prof.entity_category_period_totals(table, 2).collect()
+        assert {(r.entity, r.category, r.period): (r.total, r.total_1, r.total_2) for r in totals} == {
+            ("North", "A", 1998): (20, None, None), ("North", "A", 1999): (40, 20, None),
+            ("North", "A", 2000): (60, 40, 20), ("North", "B", 1998): (10, None, None),
+            ("North", "B", 2000): (30, 10, None), ("Île d'Or", "A", 1998): (0, None, None),
+            ("Île d'Or", "A", 2000): (80, 0, None)}
+
+
 def test_missing_identifier_is_named(spark):
     df = spark.createDataFrame([("x", 1.0)], ["Country", "1990/91"])
     with pytest.raises(ValueError, match="Coffee type"):

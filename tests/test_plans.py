@@ -21,3 +21,12 @@ def test_no_group_per_entity_and_period(spark, tiny, job):
     plan = job(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [" in plan
     assert not re.search(r"Aggregate \[[^\]]*entity#[^\]]*period#", plan)
+
+
+@pytest.mark.parametrize("job", [
+    jobs.entity_baseline_metrics,
+    jobs.entity_series_diagnostics,
+])
+def test_entity_series_are_not_sorted(spark, tiny, job):
+    plan = job(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [" in plan and "Window [" not in plan
