@@ -5,8 +5,9 @@ documents; the matches of two documents are chained in order with a cost for
 gaps, the best chain so far being kept in a Fenwick tree; and each chain is
 aligned word by word between all its matches, and cut into passages where too
 few words agree.
-A seed links its documents to the one with the smallest id that has it, so a
-passage in thousands of documents costs thousands of matches, not millions.
+A seed, or two in a row, link their documents to the one with the smallest id
+that has them, so a passage in thousands of documents costs thousands of
+matches, not millions.
 """
 
 from __future__ import annotations
@@ -36,7 +37,9 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """Text number, word position and hash of the seeds of a block of texts.
 
     A seed is used if its hash is the least of a window, so equal passages get
-    equal seeds wherever they stand.
+    equal seeds wherever they stand.  Two used seeds in a row make a seed too, at
+    the place of the first: where a passage joins sentences that earlier texts
+    hold singly, it still links the texts that hold both.
     """
     count = len(words) - SEED_WORDS + 1
     text = row_of(bounds)
@@ -53,12 +56,17 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     used = np.unique(np.arange(count) + least)
     used = used[used < count]
     used = used[whole[used]]
-    # A run that a text repeats is used once, at its first place.
-    order = np.lexsort((used, runs[used], text[used]))
-    used = used[order]
-    again = (runs[used][1:] == runs[used][:-1]) & (text[used][1:] == text[used][:-1])
-    used = used[np.concatenate([[True], ~again])[:len(used)]]
-    return text[used], used - bounds[text[used]], runs[used]
+    in_a_row = text[used[1:]] == text[used[:-1]]
+    first, second = used[:-1][in_a_row], used[1:][in_a_row]
+    hashes = np.concatenate([runs[used], mix64(runs[first] * np.uint64(0xD6E8FEB86659FD93) + runs[second])])
+    used = np.concatenate([used, first])
+    # A seed that a text repeats is used once, at its first place.
+    order = np.lexsort((used, hashes, text[used]))
+    used, hashes = used[order], hashes[order]
+    again = (hashes[1:] == hashes[:-1]) & (text[used[1:]] == text[used[:-1]])
+    kept = np.concatenate([[True], ~again])[:len(used)]
+    used, hashes = used[kept], hashes[kept]
+    return text[used], used - bounds[text[used]], hashes
 
 
 def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

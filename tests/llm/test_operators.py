@@ -283,6 +283,17 @@ def test_every_passage_of_a_chain_is_found(spark):
                                       (31, 0, 400, 0, 400), (31, 710, 1210, 700, 1200)]
 
 
+def test_passages_joined_from_sentences_of_earlier_texts_are_found(spark):
+    rows, expected = [], []
+    for i in range(0, 160, 4):
+        one, other = words(30), words(30)
+        texts = one + words(40), other + words(40), words(20) + one + other, words(35) + one + other
+        rows += [(i + k, " ".join(text)) for k, text in enumerate(texts)]
+        expected.append((i + 3, 35, 95, i + 2, 20, 80))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r)[:6] for r in found) == expected
+
+
 def test_common_words_are_a_longest_common_subsequence():
     draw = np.random.default_rng(5)
     for _ in range(300):
